@@ -31,10 +31,10 @@ def ingest_deliveries(spark: SparkSession, files: DataFrame, schema, spec: Panel
     Each run writes complete new versions, so re-running after a stop adds no duplicates.
     Returns (valid, rejects, audit) as read back from the written tables.
     """
-    valid, rejects = D.ingest(files, schema, spec)
+    valid, rejects = D.ingest(files, schema, spec, new_run_path(spark, "staged-lines"))
     write_version(spark, valid.select(*KEEP, *[f.name for f in schema.fields]), table_root)
     write_version(spark, rejects, quarantine_root)
-    audit = D.delivery_summary(files, schema, spec)
+    audit = D.delivery_summary(files, schema, spec, new_run_path(spark, "staged-lines"))
     if audit_root:
         write_version(spark, audit, audit_root)
     return read_current(spark, table_root), read_current(spark, quarantine_root), audit
@@ -51,12 +51,12 @@ def ingest_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statement_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     spec, schema, files = _inputs(spark, data_dir)
-    return D.ingest(files, schema, spec)[1]
+    return D.ingest(files, schema, spec, new_run_path(spark, "staged-lines"))[1]
 
 
 def delivery_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     spec, schema, files = _inputs(spark, data_dir)
-    return D.delivery_summary(files, schema, spec)
+    return D.delivery_summary(files, schema, spec, new_run_path(spark, "staged-lines"))
 
 
 def merge_statements(base: DataFrame, delivered: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -80,7 +80,7 @@ def merge_statements(base: DataFrame, delivered: DataFrame, spec: PanelSpec) ->
 def merged_statements(spark: SparkSession, data_dir: str) -> tuple[PanelSpec, DataFrame]:
     spec, schema, files = _inputs(spark, data_dir)
     base = dedupe_statements(T.read_table(spark, data_dir, T.STATEMENTS).select(*schema.fieldNames()))
-    valid, _ = D.ingest(files, schema, spec)
+    valid, _ = D.ingest(files, schema, spec, new_run_path(spark, "staged-lines"))
     return spec, merge_statements(base, valid, spec)
 
 
