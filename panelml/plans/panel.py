@@ -172,3 +172,50 @@ def prepare_assignment(spark: SparkSession, data_dir: str, fraction: float = 0.0
         spec.entity, spec.row_id, spec.order, spec.label, "split", "small")
 
 
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what some of the jobs
+# above return; tests compare the Spark jobs with it.
+_LABELS = """usable AS (SELECT customer_ID, MIN(target) AS target FROM default_labels
+                    WHERE target IN (0, 1) GROUP BY customer_ID HAVING MIN(target) = MAX(target))"""
+
+FILTER_CLASS_SQL = """
+WITH """ + _LABELS + """,
+st AS (SELECT DISTINCT customer_ID, statement_id, S_2 FROM card_statements)
+SELECT st.customer_ID, statement_id, S_2, target FROM st JOIN usable USING (customer_ID) WHERE target = 1
+"""
+
+STATEMENT_COUNT_HISTOGRAM_SQL = """
+WITH """ + _LABELS + """,
+n AS (SELECT customer_ID, COUNT(DISTINCT statement_id) AS statements FROM card_statements GROUP BY customer_ID)
+SELECT statements, usable.customer_ID IS NOT NULL AS labelled, COUNT(*) AS customers
+FROM n LEFT JOIN usable USING (customer_ID) GROUP BY 1, 2
+"""
+
+MONTHLY_STATEMENT_COUNTS_SQL = """
+WITH """ + _LABELS + """,
+st AS (SELECT DISTINCT customer_ID, statement_id, S_2 FROM card_statements)
+SELECT CAST(date_trunc('month', S_2) AS DATE) AS month, COUNT(*) AS statements,
+       COUNT(DISTINCT st.customer_ID) AS customers,
+       COUNT(DISTINCT CASE WHEN usable.target IS NOT NULL THEN st.customer_ID END) AS labelled_customers,
+       COUNT(DISTINCT CASE WHEN usable.target = 1 THEN st.customer_ID END) AS class1_customers
+FROM st LEFT JOIN usable USING (customer_ID) GROUP BY 1
+"""
+
+CV_FOLD_ASSIGNMENT_SQL = """
+WITH """ + _LABELS + """,
+c AS (SELECT DISTINCT customer_ID FROM card_statements)
+SELECT customer_ID, target,
+       CAST(LEAST(FLOOR(('0x' || substr(md5('fold:2024:' || customer_ID), 1, 8))::BIGINT / 4294967296.0 * 3), 2)
+            AS INTEGER) AS fold
+FROM c JOIN usable USING (customer_ID)
+"""
+
+STRATIFIED_SPLIT_BY_CUSTOMER_SQL = """
+WITH """ + _LABELS + """,
+st AS (SELECT DISTINCT customer_ID, statement_id FROM card_statements)
+SELECT customer_ID, statement_id, target,
+       CASE WHEN ('0x' || substr(md5('split:2024:' || customer_ID), 1, 8))::BIGINT / 4294967296.0 < 0.8
+            THEN 'train' ELSE 'test' END AS split
+FROM st JOIN usable USING (customer_ID)
+"""

@@ -93,3 +93,82 @@ def write_metrics_report(spark: SparkSession, data_dir: str, path: str) -> DataF
     lines = metrics_report_lines(spark, data_dir)
     T.write_report(lines, path)
     return lines
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what the jobs above
+# return; tests compare the Spark jobs with it.
+_SCORED = "WITH s AS (SELECT DISTINCT * FROM model_scores WHERE target IN (0, 1))"
+
+CONFUSION_MATRIX_SQL = _SCORED + """
+SELECT model_name,
+       COUNT(*) FILTER (WHERE target = 0 AND prediction = 0) AS tn,
+       COUNT(*) FILTER (WHERE target = 0 AND prediction = 1) AS fp,
+       COUNT(*) FILTER (WHERE target = 1 AND prediction = 0) AS fn,
+       COUNT(*) FILTER (WHERE target = 1 AND prediction = 1) AS tp,
+       COUNT(*) AS n
+FROM s GROUP BY model_name
+"""
+
+_QUALITY = """
+WITH c AS ({confusion}),
+r AS (SELECT *,
+        CASE WHEN tn + fn = 0 THEN 0.0 ELSE tn / (tn + fn) END AS p0,
+        CASE WHEN tn + fp = 0 THEN 0.0 ELSE tn / (tn + fp) END AS r0,
+        CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS p1,
+        CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS r1
+      FROM c),
+f AS (SELECT *,
+        CASE WHEN p0 + r0 = 0 THEN 0.0 ELSE 2 * p0 * r0 / (p0 + r0) END AS f0,
+        CASE WHEN p1 + r1 = 0 THEN 0.0 ELSE 2 * p1 * r1 / (p1 + r1) END AS f1c
+      FROM r)
+SELECT model_name, (tp + tn) / n AS accuracy, p0 AS precision, r0 AS recall,
+       ((tn + fp) * f0 + (tp + fn) * f1c) / n AS f1
+FROM f
+""".format(confusion=CONFUSION_MATRIX_SQL)
+
+MODEL_ACCURACY_SQL = "SELECT model_name, accuracy FROM (" + _QUALITY + ")"
+CLASS0_PRECISION_SQL = "SELECT model_name, precision FROM (" + _QUALITY + ")"
+CLASS0_RECALL_SQL = "SELECT model_name, recall FROM (" + _QUALITY + ")"
+WEIGHTED_F1_SQL = "SELECT model_name, f1 FROM (" + _QUALITY + ")"
+
+ROC_AUC_SQL = _SCORED + """,
+b AS (SELECT model_name, CASE WHEN probability IS NOT NULL THEN probability ELSE raw_score END AS score,
+             target FROM s),
+m AS (SELECT model_name, COUNT(*) FILTER (WHERE target = 1) AS p, COUNT(*) FILTER (WHERE target = 0) AS q
+      FROM b GROUP BY model_name),
+u AS (SELECT a.model_name,
+             SUM(CASE WHEN a.score > z.score THEN 1.0 WHEN a.score = z.score THEN 0.5 ELSE 0.0 END) AS u
+      FROM b a JOIN b z ON a.model_name = z.model_name AND a.target = 1 AND z.target = 0
+      GROUP BY a.model_name)
+SELECT m.model_name, CASE WHEN p > 0 AND q > 0 THEN u.u / (p * q) END AS auc
+FROM m LEFT JOIN u ON m.model_name = u.model_name
+"""
+
+PREDICTION_MATRIX_SQL = """
+WITH s AS (SELECT DISTINCT * FROM model_scores)
+SELECT customer_ID,
+       CASE WHEN MIN(target) = MAX(target) THEN MIN(target) END AS target,
+       MAX(prediction) FILTER (WHERE model_name = 'GBTClassifier') AS prediction_0,
+       MAX(prediction) FILTER (WHERE model_name = 'LinearSVC') AS prediction_1,
+       MAX(prediction) FILTER (WHERE model_name = 'LogisticRegression') AS prediction_2,
+       MAX(prediction) FILTER (WHERE model_name = 'DecisionTreeClassifier') AS prediction_3,
+       MAX(prediction) FILTER (WHERE model_name = 'RandomForestClassifier') AS prediction_4
+FROM s GROUP BY customer_ID
+"""
+
+MAJORITY_VOTE_SQL = """
+WITH m AS ({matrix}),
+v AS (SELECT customer_ID, target,
+             CAST(prediction_0 + prediction_1 + prediction_2 + prediction_3 + prediction_4 AS INTEGER) AS votes
+      FROM m WHERE prediction_0 IS NOT NULL AND prediction_1 IS NOT NULL AND prediction_2 IS NOT NULL
+                 AND prediction_3 IS NOT NULL AND prediction_4 IS NOT NULL)
+SELECT customer_ID, target, votes, votes / 5.0 AS ensemble_prediction,
+       CASE WHEN votes / 5.0 > 0.5 THEN 1.0 ELSE 0.0 END AS final_prediction
+FROM v
+""".format(matrix=PREDICTION_MATRIX_SQL)
+
+CALIBRATION_TABLE_SQL = _SCORED + """
+SELECT model_name, CAST(LEAST(FLOOR(probability * 10), 9) AS INTEGER) AS bin, COUNT(*) AS rows,
+       AVG(probability) AS mean_probability, AVG(CASE WHEN target = 1 THEN 1.0 ELSE 0.0 END) AS default_rate
+FROM s WHERE probability IS NOT NULL AND NOT isnan(probability) GROUP BY 1, 2
+"""
