@@ -113,7 +113,7 @@ def binned_roc_auc(scored: DataFrame, num_bins: int = 1000, model: str = MODEL,
     """ROC area from at most about ``num_bins`` thresholds of the raw score.
 
     Distinct scores, from the highest, are merged into runs of ``D // num_bins`` when that
-    is at least 2 (D distinct scores), as the original evaluator down-samples its curve;
+    is at least 2 (D distinct scores), as MLlib's ``BinaryClassificationMetrics(numBins)`` does;
     the area is the trapezoid rule over the binned curve from (0, 0) to (1, 1). With at
     most ``num_bins`` distinct scores this is the exact area with ties counting half.
     """
@@ -129,7 +129,8 @@ def binned_roc_auc(scored: DataFrame, num_bins: int = 1000, model: str = MODEL,
     tot = Window.partitionBy(model)
     c = bins.select(model, "bin", F.sum("pos").over(w).alias("tp"), F.sum("neg").over(w).alias("fp"),
                     F.sum("pos").over(tot).alias("P"), F.sum("neg").over(tot).alias("N"))
-    c = c.withColumn("tpr", F.col("tp") / F.col("P")).withColumn("fpr", F.col("fp") / F.col("N"))
+    c = (c.withColumn("tpr", safe_ratio(F.col("tp"), F.col("P"), None))
+         .withColumn("fpr", safe_ratio(F.col("fp"), F.col("N"), None)))
     prev = Window.partitionBy(model).orderBy("bin")
     c = c.withColumn("area", (F.col("fpr") - F.lag("fpr", 1, 0.0).over(prev))
                      * (F.col("tpr") + F.lag("tpr", 1, 0.0).over(prev)) / 2.0)

@@ -114,7 +114,7 @@ def customer_rollup(statements: DataFrame, labels: DataFrame, spec: PanelSpec,
 
 
 def rollup_per_statement(rollup: DataFrame, statements: DataFrame, spec: PanelSpec) -> DataFrame:
-    """Repeat each entity's rollup once per distinct statement (the original label re-join grain)."""
+    """Repeat each entity's rollup once per distinct statement (statement grain, so entities with more statements weigh more)."""
     keys = statements.select(spec.entity, spec.row_id).distinct()
     return keys.join(rollup, spec.entity, "inner").select(spec.row_id, *rollup.columns)
 

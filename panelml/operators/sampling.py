@@ -4,8 +4,8 @@ Assignments come from a per-key hash draw (:func:`panelml.functions.columns.unit
 so they are one projection with no shuffle, depend only on the key and the seed (never on
 partitioning or cluster size), and keep every statement of an entity on the same side when
 the key is the entity. The draw does not depend on the label, so each class receives the
-requested shares in expectation: this is a per-class Bernoulli split, like the original
-per-class ``randomSplit``. Different salts make the split, the sample, the split inside
+requested shares in expectation: a per-class Bernoulli split, as a per-class
+``randomSplit`` would be, but repeatable. Different salts make the split, the sample, the split inside
 the sample and the folds independent of each other.
 """
 
@@ -47,7 +47,7 @@ def stratified_split(labelled: DataFrame, spec: PanelSpec, weights=(0.8, 0.2),
                      seed: int = DEFAULT_SEED, unit: str = "entity") -> DataFrame:
     """Split each class by ``weights``; ``unit='entity'`` keeps entities whole, ``'row'`` splits rows.
 
-    Rows whose label is not 0 or 1 are removed first, as in the per-class original.
+    Rows whose label is not 0 or 1 are removed first.
     """
     rows = labelled.where(F.col(spec.label).isin(0, 1))
     if unit == "entity":

@@ -1,5 +1,5 @@
 """Jobs over delivered statement files: ingestion with quarantine, file audit, upsert merge,
-batch scoring of the merged table, and the original inferred-type CSV read.
+batch scoring of the merged table, and a CSV read with inferred column types.
 """
 
 from __future__ import annotations
