@@ -170,3 +170,60 @@ def stream_watermarked_statement_counts(spark: SparkSession, data_dir: str,
                   f"{run}/checkpoint")
     out = spark.read.parquet(f"{run}/out")
     return out.select(F.col("week.start").alias("week_start"), F.col("week.end").alias("week_end"), "statements")
+
+
+def _fresh_deliveries(spark: SparkSession, batch: DataFrame, done_path: str) -> DataFrame:
+    """Fingerprints of the batch's deliveries whose content was not seen in earlier batches."""
+    fp = D.delivery_fingerprints(batch)
+    done = _read_or_empty(spark, done_path, fp)
+    return fp.join(done.select("file_name", "lines", "_h1", "_h2"), ["file_name", "lines", "_h1", "_h2"],
+                   "left_anti")
+
+
+def stream_merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert each arriving delivery into the statement table; one atomic version per micro-batch."""
+    from panelml.plans.delivery import merge_statements
+    from panelml.operators.statements import dedupe_statements
+    from panelml.sources.versioned import read_current, write_version
+    spec = T.load_spec(spark, data_dir)
+    schema = T.read_table(spark, data_dir, T.STATEMENTS).select(*spec.statement_columns).schema
+    run = new_run_path(spark, "stream-merge")
+    table = f"{run}/statements"
+    write_version(spark, dedupe_statements(T.read_table(spark, data_dir, T.STATEMENTS)
+                                           .select(*schema.fieldNames())), table)
+
+    def each_batch(batch: DataFrame, epoch: int) -> None:
+        fresh = _fresh_deliveries(spark, batch, f"{run}/deliveries")
+        lines = batch.join(fresh.select(*D.DELIVERY), D.DELIVERY, "left_semi")
+        valid, _ = D.ingest(lines, schema, spec, f"{run}/staged/{epoch}-{uuid.uuid4().hex[:8]}")
+        write_version(spark, merge_statements(read_current(spark, table), valid, spec), table)
+        fresh.write.mode("append").parquet(f"{run}/deliveries")
+
+    run_available(table_stream(spark, data_dir, T.FILES).writeStream.foreachBatch(each_batch),
+                  f"{run}/checkpoint")
+    return as_arrays(read_current(spark, table), spec)
+
+
+def stream_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit rows per delivery as deliveries arrive; ``repeat`` also looks at earlier batches."""
+    spec = T.load_spec(spark, data_dir)
+    schema = T.read_table(spark, data_dir, T.STATEMENTS).select(*spec.statement_columns).schema
+    run = new_run_path(spark, "stream-audit")
+
+    def each_batch(batch: DataFrame, epoch: int) -> None:
+        fp = D.delivery_fingerprints(batch)
+        seen = _read_or_empty(spark, f"{run}/fingerprints", fp.withColumn("_first", F.col("received_at")))
+        earlier = (fp.alias("n").join(seen.alias("o"), ["file_name", "lines", "_h1", "_h2"], "inner")
+                   .where(F.col("o.received_at") < F.col("n.received_at"))
+                   .select("file_name", F.col("n.received_at").alias("received_at")).distinct()
+                   .withColumn("_seen", F.lit(True)))
+        audit = D.delivery_summary(batch, schema, spec, f"{run}/staged/{epoch}-{uuid.uuid4().hex[:8]}")
+        audit = (audit.join(earlier, D.DELIVERY, "left")
+                 .withColumn("repeat", F.col("repeat") | F.coalesce(F.col("_seen"), F.lit(False)))
+                 .drop("_seen"))
+        audit.write.mode("append").parquet(f"{run}/audit")
+        fp.withColumn("_first", F.col("received_at")).write.mode("append").parquet(f"{run}/fingerprints")
+
+    run_available(table_stream(spark, data_dir, T.FILES).writeStream.foreachBatch(each_batch),
+                  f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/audit")
