@@ -227,3 +227,31 @@ def stream_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     run_available(table_stream(spark, data_dir, T.FILES).writeStream.foreachBatch(each_batch),
                   f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/audit")
+
+
+def stream_score_statements(spark: SparkSession, data_dir: str, family: str = "LogisticRegression",
+                            k: int = 2) -> DataFrame:
+    """Re-score every customer a micro-batch touches, with the saved feature model and classifier.
+
+    The statement store keeps each customer's full history, so a score always reflects all
+    statements seen so far; scores are upserted per customer.
+    """
+    from panelml.plans import training as TR
+    from panelml.sources.versioned import read_current
+    spec = T.load_spec(spark, data_dir)
+    ft = TR.feature_tables(spark, data_dir)
+    TR.tune_families(spark, ft, data_dir, [family], k)
+    mdir = TR.model_dir_for(spark, data_dir, k)
+    run = new_run_path(spark, "stream-score")
+    store = StatementStore(spark, f"{run}/statements", spec)
+
+    def each_batch(batch: DataFrame, epoch: int) -> None:
+        touched = store.add(batch)
+        history = store.read().join(touched, spec.entity, "left_semi")
+        roll = entity_rollup(history, spec, dedupe=False)
+        scored = TR.score_rollups(spark, roll, spec, ft.model_path, mdir, family)
+        _upsert(spark, f"{run}/scores", scored.withColumn("scored_epoch", F.lit(epoch)), [spec.entity])
+
+    stream = table_stream(spark, data_dir, T.STATEMENTS).select(*spec.statement_columns)
+    run_available(stream.writeStream.foreachBatch(each_batch), f"{run}/checkpoint")
+    return read_current(spark, f"{run}/scores")
