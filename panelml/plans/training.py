@@ -39,8 +39,13 @@ METRICS_SCHEMA = StructType([
 ])
 
 
+# Part of every cache key: bump it when the layout or meaning of cached tables or models
+# changes, so outputs of older code are never reused.
+CACHE_FORMAT = 2
+
+
 def _key(*parts) -> str:
-    return hashlib.sha1("|".join(str(p) for p in parts).encode()).hexdigest()[:16]
+    return hashlib.sha1("|".join(str(p) for p in (CACHE_FORMAT,) + parts).encode()).hexdigest()[:16]
 
 
 def _source_id(data_dir: str) -> str:

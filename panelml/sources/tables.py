@@ -35,9 +35,16 @@ def load_spec(spark: SparkSession, data_dir: str) -> PanelSpec:
     return spec_from_roles(read_table(spark, data_dir, ROLES), STATEMENTS, LABELS)
 
 
-def read_csv(spark: SparkSession, path: str, schema=None, infer: bool = True) -> DataFrame:
-    """Headed CSV; with no schema the column types are inferred by a pass over the data."""
-    reader = spark.read.option("header", True)
+def read_csv(spark: SparkSession, path: str, schema=None, infer: bool = True,
+             null_value: str | None = None) -> DataFrame:
+    """Headed CSV; with no schema the column types are inferred by a pass over the data.
+
+    ``null_value`` names the null marker when empty strings must stay distinct from nulls.
+    """
+    reader = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False))
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", infer).csv(path)
@@ -48,10 +55,17 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Overwrite ``path`` with a headed CSV; ``single_file`` makes one part (small samples only)."""
+def write_csv(df: DataFrame, path: str, single_file: bool = True, null_value: str | None = None) -> None:
+    """Overwrite ``path`` with a headed CSV; ``single_file`` makes one part (small samples only).
+
+    Whitespace in text fields is kept, so codes such as ' RV' survive a round trip.
+    """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    writer = (out.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False))
+    if null_value is not None:
+        writer = writer.option("nullValue", null_value)
+    writer.csv(path)
 
 
 def write_report(lines: DataFrame, path: str, column: str = "line", order: str = "line_no") -> None:
