@@ -51,12 +51,11 @@ def filter_class(labelled: DataFrame, spec: PanelSpec, value: int) -> DataFrame:
 
 def fill_statements(statements: DataFrame, spec: PanelSpec) -> DataFrame:
     """Null and NaN become 0 in every numeric feature column; text columns keep nulls."""
-    types = {f.name: f.dataType for f in statements.schema.fields}
     feats = set(spec.feature_columns)
     return statements.select(*[
         zero_filled(F.col(f.name), f.dataType).alias(f.name) if f.name in feats else F.col(f.name)
         for f in statements.schema.fields
-    ]) if types else statements
+    ])
 
 
 def continuous_array(df: DataFrame, spec: PanelSpec) -> Column:
