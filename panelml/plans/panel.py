@@ -219,3 +219,24 @@ SELECT customer_ID, statement_id, target,
             THEN 'train' ELSE 'test' END AS split
 FROM st JOIN usable USING (customer_ID)
 """
+
+LABEL_JOIN_COVERAGE_SQL = """
+WITH st AS (SELECT customer_ID, COUNT(DISTINCT statement_id) AS n FROM card_statements GROUP BY customer_ID),
+lab AS (SELECT customer_ID, MIN(CASE WHEN target IN (0, 1) THEN target END) AS lo,
+               MAX(CASE WHEN target IN (0, 1) THEN target END) AS hi
+        FROM default_labels GROUP BY customer_ID),
+j AS (SELECT st.customer_ID IS NOT NULL AS has_stmt,
+             COALESCE(lo IS NOT NULL AND lo = hi, FALSE) AS usable,
+             lab.customer_ID IS NOT NULL AND lo IS NULL AS unusable,
+             COALESCE(lo = 1 AND hi = 1, FALSE) AS class1, n
+      FROM st FULL OUTER JOIN lab ON st.customer_ID = lab.customer_ID)
+SELECT COUNT(*) FILTER (WHERE has_stmt) AS stmt_customers,
+       COUNT(*) FILTER (WHERE has_stmt AND usable) AS labelled_customers,
+       COUNT(*) FILTER (WHERE has_stmt AND NOT usable) AS unlabelled_customers,
+       COUNT(*) FILTER (WHERE NOT has_stmt AND usable) AS label_only_customers,
+       COUNT(*) FILTER (WHERE unusable) AS unusable_labels,
+       COALESCE(SUM(n) FILTER (WHERE has_stmt AND usable), 0) AS labelled_statements,
+       COALESCE(SUM(n) FILTER (WHERE has_stmt AND NOT usable), 0) AS unlabelled_statements,
+       COUNT(*) FILTER (WHERE has_stmt AND usable AND class1) AS class1_customers
+FROM j
+"""

@@ -22,6 +22,7 @@ CASES = [
     (panel.statement_count_histogram, panel.STATEMENT_COUNT_HISTOGRAM_SQL),
     (panel.monthly_statement_counts, panel.MONTHLY_STATEMENT_COUNTS_SQL),
     (panel.cv_fold_assignment, panel.CV_FOLD_ASSIGNMENT_SQL),
+    (panel.label_join_coverage, panel.LABEL_JOIN_COVERAGE_SQL),
     (panel.stratified_split_by_customer, panel.STRATIFIED_SPLIT_BY_CUSTOMER_SQL),
 ]
 
