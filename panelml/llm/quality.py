@@ -1,11 +1,14 @@
 """Line-first cleaning: lines are judged and removed, then texts that lose too much are rejected.
 
-Everything is a column expression, so texts stay in the JVM. Runs of words are compared inside each
-text by hashes that are built up from pairs: words to pairs, to fours, to eights.
+Everything is a column expression, so texts stay in the JVM. Repeated runs of words are found
+inside each text, by hashes that are built up from words to pairs, to fours, to eights.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add, or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,9 @@ FEWEST_WORDS = 20
 MOST_REPEATED = 30
 LEAST_KEPT = 50
 
+SYMBOLS = r"[#*$%&<>]{2,}|!!"
+BARS = r" [|»›·] "
+
 #: Phrases of cookie notices, footers and web forms, in lower case.
 BOILERPLATE = (
     "all rights reserved", "cookie policy", "accept cookies", "privacy policy", "terms of use", "terms of service",
@@ -24,15 +30,16 @@ BOILERPLATE = (
 )
 
 
-def _split_words(text: Column) -> Column:
-    return F.filter(F.split(text, SPACE), lambda w: w != "")
+def _split_words(text: str) -> Column:
+    bare = F.btrim(F.col(text), F.lit(" \t\n\r\x0b\x0c"))
+    return F.when(bare != "", F.split(bare, SPACE)).otherwise(F.array().cast("array<string>"))
 
 
 def _count(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, characters, ""))
 
 
-def line_fails(line: Column) -> Column:
+def line_fails(line: Column, suspect: Column) -> Column:
     """Whether a line breaks a punctuation, navigation or boilerplate rule.
 
     - Punctuation: a third of its words or more carry symbols such as ``#`` or ``$``, or double
@@ -41,29 +48,36 @@ def line_fails(line: Column) -> Column:
     - Boilerplate: it has fewer than 30 words and holds a phrase of ``BOILERPLATE``.
     """
     words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-    symbols = F.regexp_count(line, F.lit(r"[#*$%&<>]{2,}|!!"))
-    bars = F.regexp_count(line, F.lit(r" [|»›·] "))
-    phrase = F.lower(line).rlike("|".join(BOILERPLATE))
+    symbols = F.regexp_count(line, F.lit(SYMBOLS))
+    bars = F.regexp_count(line, F.lit(BARS))
+    may = lambda k: suspect.bitwiseAND(F.lit(1 << k)) != 0
     return (
-        (symbols * 3 >= words) & (symbols > 0)
-        | (words >= 40) & ~line.rlike(r"[.,;:!?。]")
-        | (bars * 3 >= words) & (bars > 1)
-        | (words < 30) & phrase
+        may(0) & (symbols > 0) & (symbols * 3 >= words)
+        | may(1) & (bars * 3 >= F.greatest(words, F.lit(6)))
+        | may(2) & (words < 30) & F.lower(line).rlike("|".join(BOILERPLATE))
+        | ~line.rlike(r"[.,;:!?。]") & (words >= 40)
     )
 
 
+def suspects(text: str) -> Column:
+    """Which rules a line of the text can break, as bits, so that most texts skip most of the work."""
+    phrases = reduce(or_, [F.col("_low").contains(p) for p in BOILERPLATE])
+    bits = [F.col(text).rlike(SYMBOLS), F.col(text).rlike(BARS), phrases]
+    return reduce(add, [F.when(bit, 1 << k).otherwise(0) for k, bit in enumerate(bits)])
+
+
 def _repeated_words(window: str, words: str) -> list[tuple[str, Column]]:
     """Steps to the number of words in 8-word windows that occur twice or more."""
-    pair = lambda name, gap: F.zip_with(name, F.slice(name, gap + 1, F.greatest(F.size(name), F.lit(1))), lambda a, b: F.xxhash64(a, b))
+    after = lambda name, gap: F.zip_with(name, F.slice(name, gap + 1, F.greatest(F.size(name), F.lit(1))), lambda a, b: F.xxhash64(a, b))
     ordered = F.sort_array(F.transform(F.col(window), lambda h, k: F.struct(h.alias("h"), k.alias("k"))))
     at = lambda name, k: F.get(F.col(name), k)
     twin = lambda x, k: (F.coalesce(at("_sorted", k - 1)["h"] == x["h"], F.lit(False))) | F.coalesce(at("_sorted", k + 1)["h"] == x["h"], F.lit(False))
     covered = F.transform(F.col("_places"), lambda p, k: F.least(F.coalesce(at("_places", k + 1) - p, F.lit(8)), F.lit(8)))
     return [
         ("_hashes", F.transform(words, lambda w: F.xxhash64(w))),
-        ("_pairs", pair("_hashes", 1)),
-        ("_fours", pair("_pairs", 2)),
-        (window, F.slice(pair("_fours", 4), 1, F.greatest(F.size(words) - 7, F.lit(0)))),
+        ("_pairs", after("_hashes", 1)),
+        ("_fours", after("_pairs", 2)),
+        (window, F.slice(after("_fours", 4), 1, F.greatest(F.size(words) - 7, F.lit(0)))),
         ("_sorted", F.when(F.size(F.array_distinct(window)) < F.size(window), ordered)),
         ("_places", F.sort_array(F.transform(F.filter("_sorted", twin), lambda x: x["k"]))),
         ("n_repeat_words", F.coalesce(F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x), F.lit(0)).cast("long")),
@@ -84,7 +98,8 @@ def clean_lines(docs: DataFrame, text_column: str = "text") -> DataFrame:
     own = [c for c in docs.columns if c not in added]
     text = F.coalesce(F.col("_text"), F.lit(""))
     out = docs.withColumn("_text", F.col(text_column)).select(*own, text.alias("_text"))
-    out = out.withColumns({"_words": _split_words(F.col("_text")), "_lines": F.filter(F.split("_text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))})
+    out = out.withColumns({"_words": _split_words("_text"), "_lines": F.filter(F.split("_text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))})
+    out = out.withColumn("_low", F.lower("_text")).withColumn("_suspect", suspects("_text"))
     for name, column in _repeated_words("_eights", "_words"):
         out = out.withColumn(name, column)
     out = out.withColumns({
@@ -92,7 +107,7 @@ def clean_lines(docs: DataFrame, text_column: str = "text") -> DataFrame:
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_symbols": _count(F.col("_text"), r"[#*$%&|<>]+").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "clean_text": F.array_join(F.filter("_lines", lambda x: ~line_fails(x)), "\n"),
+        "clean_text": F.array_join(F.filter("_lines", lambda x: ~line_fails(x, F.col("_suspect"))), "\n"),
     })
     out = out.withColumn("n_clean_words", F.regexp_count("clean_text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long"))
     out = out.withColumn("base_failed", (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
