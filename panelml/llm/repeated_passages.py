@@ -27,7 +27,7 @@ from panelml.llm.words import mix, powers, split_words, text_slices
 
 WINDOW_WORDS = 20
 ROUNDS = 3
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 
 _BASE = 0xD1342543DE82EF95
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -127,7 +127,7 @@ def _pack_windows(size: int, buckets: int):
     """(id, text) to runs of windows by bucket, and the repeats that are already known."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for turn, batch in enumerate(text_slices(batches, "text", 8 << 20)):
+        for turn, batch in enumerate(text_slices(batches, "text", 4 << 20)):
             ids = np.asarray(batch.column("id"))
             if (ids[1:] < ids[:-1]).any():
                 order = np.argsort(ids, kind="stable")
