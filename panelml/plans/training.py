@@ -10,7 +10,6 @@ temporary folder and is renamed into place, so a stopped run leaves nothing half
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
 from pyspark.ml import PipelineModel
@@ -26,7 +25,7 @@ from panelml.operators import features as fx
 from panelml.operators.rollup import customer_rollup, entity_rollup, rollup_per_statement
 from panelml.operators.sampling import SPLIT_SALT, split_label
 from panelml.functions.columns import unit_hash
-from panelml.session import path_exists, remove_own_path, rename_path, work_path, new_run_path
+from panelml.session import files_version, path_exists, remove_own_path, rename_path, work_path, new_run_path
 from panelml.sources import tables as T
 from panelml.spec import PanelSpec
 
@@ -48,8 +47,11 @@ def _key(*parts) -> str:
     return hashlib.sha1("|".join(str(p) for p in (CACHE_FORMAT,) + parts).encode()).hexdigest()[:16]
 
 
-def _source_id(data_dir: str) -> str:
-    return os.path.abspath(data_dir) if "://" not in data_dir else data_dir
+def _source_id(spark: SparkSession, data_dir: str, *more: str) -> str:
+    """Stands for the statements, labels and ``more`` tables as they are now, so that results saved
+    for an input are reused only while its files stay the same."""
+    tables = (T.STATEMENTS, T.LABELS, T.ROLES, *more)
+    return files_version(spark, [T.table_path(data_dir, name) for name in tables])
 
 
 def with_split(rollup: DataFrame, spec: PanelSpec, seed: int = DEFAULT_SEED, weights=(0.8, 0.2)) -> DataFrame:
@@ -104,7 +106,7 @@ def write_feature_tables(spark: SparkSession, rollup: DataFrame, spec: PanelSpec
 def feature_tables(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> FeatureTables:
     """Build (once) and return the customer-grain feature tables for ``data_dir``."""
     spec, roll = labelled_rollup(spark, data_dir, seed)
-    base = work_path(spark, "features", _key(_source_id(data_dir), "entity", seed))
+    base = work_path(spark, "features", _key(_source_id(spark, data_dir), "entity", seed))
     if not path_exists(spark, f"{base}/_READY"):
         tmp = f"{base}.tmp-{uuid.uuid4().hex[:8]}"
         write_feature_tables(spark, roll, spec, tmp)
@@ -114,8 +116,10 @@ def feature_tables(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     return FeatureTables(spark, base, spec)
 
 
-def model_dir_for(spark: SparkSession, data_dir: str, k: int, seed: int = DEFAULT_SEED) -> str:
-    return work_path(spark, "models", _key(_source_id(data_dir), "entity", seed, f"k={k}"))
+def model_dir_for(spark: SparkSession, data_dir: str, k: int, seed: int = DEFAULT_SEED,
+                  features: str = "entity") -> str:
+    """Where models of these tables, this grid and these ``features`` are saved."""
+    return work_path(spark, "models", _key(_source_id(spark, data_dir, T.GRID), features, seed, f"k={k}"))
 
 
 def _metrics_rows(spark: SparkSession, tuned: list, test: DataFrame) -> DataFrame:
@@ -136,9 +140,9 @@ def _ordered(df: DataFrame, families) -> DataFrame:
 
 
 def tune_families(spark: SparkSession, ft: FeatureTables, data_dir: str, families, k: int,
-                  seed: int = DEFAULT_SEED, force: bool = False):
+                  seed: int = DEFAULT_SEED, force: bool = False, features: str = "entity"):
     grid = T.read_table(spark, data_dir, T.GRID)
-    mdir = model_dir_for(spark, data_dir, k, seed)
+    mdir = model_dir_for(spark, data_dir, k, seed, features)
     train = ft.train
     return mdir, [train_or_load(spark, train, f, mdir, grid, k, ft.width, seed, force) for f in families]
 
@@ -311,7 +315,7 @@ def save_feature_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
     model = fx.fit_features(roll.where(F.col("split") == "train"), spec)
     path = store.save_pipeline(spark, model, new_run_path(spark, "feature-model"))
     other = spark.newSession()
-    reloaded = PipelineModel.load(path)
+    reloaded = PipelineModel.read().session(other).load(path)
     spec2, roll2 = labelled_rollup(other, data_dir, seed)
     return fx.as_array(fx.apply_features(reloaded, roll2, spec2, (ENTITY,)))
 

@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; raises when the session names none."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # Spark adds a new subfolder for each application, where a later one finds nothing.
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
@@ -42,6 +43,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def files_version(spark: SparkSession, paths: list[str]) -> str:
+    """Names, sizes and times of all files below ``paths``; it changes when their content does."""
+    found = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     """Atomic rename (on file systems that support it); False when ``dst`` exists."""
     fs, s = _fs(spark, src)

@@ -25,17 +25,20 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from panelml.operators.profile import monthly_statement_counts
 from panelml.operators.rollup import entity_rollup
 from panelml.operators.statements import as_arrays, usable_labels
-from panelml.session import new_run_path, path_exists
+from panelml.session import is_folder, new_run_path, path_exists
 from panelml.sources import delivery as D
 from panelml.sources import tables as T
 from panelml.spec import PanelSpec
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """A file stream over ``<data_dir>/<name>.parquet`` with the table's schema."""
-    schema = T.read_table(spark, data_dir, name).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .option("pathGlobFilter", f"{name}.parquet").parquet(data_dir))
+    """A file stream over ``<data_dir>/<name>.parquet``, a file or a folder of files."""
+    stream = (spark.readStream.schema(T.read_table(spark, data_dir, name).schema)
+              .option("maxFilesPerTrigger", max_files))
+    path = T.table_path(data_dir, name)
+    if is_folder(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def run_available(query_builder, checkpoint: str) -> None:
