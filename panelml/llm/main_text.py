@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelml.llm.staging import staged
+
 PART_PAGES = 200
 FEWEST_PAGES = 5
 SHARE_CONSTANT = 0.9
@@ -212,13 +214,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     pages = pages.select("page_id", "url", "html").withColumn("host", host)
-    parts = pages.groupBy("host").agg(F.ceil(F.count("*") / PART_PAGES).alias("parts"))
-    part = F.pmod(F.xxhash64("page_id"), F.col("parts"))
+    large = pages.groupBy("host").agg(F.ceil(F.count("*") / PART_PAGES).alias("parts")).where("parts > 1")
+    part = F.coalesce(F.pmod(F.xxhash64("page_id"), F.col("parts")), F.lit(0))
     kind = dict(pages.dtypes)["page_id"]
     return (
-        pages.join(parts, "host")
-        .select("page_id", "url", "html", "host", part.alias("part"))
-        .groupBy("host", "part")
+        # Once written, the table of large hosts has a known size, by which Spark picks the join.
+        pages.join(staged(large, "large-hosts"), "host", "left")
+        # One key of both, so that the parts of a host go to different tasks even after a join by host.
+        .select("page_id", "url", "html", F.struct("host", part.alias("part")).alias("group"))
+        .groupBy("group")
         .applyInArrow(_extract, f"page_id {kind}, url string, text string")
     )
 
