@@ -5,8 +5,8 @@ numeric rollup statistic (``c_mean .. c_last`` per continuous column, then ``c_c
 c_nunique`` per categorical column) min-max scaled into [0.1, 0.9] with train bounds.
 
 The fitted transform is an MLlib :class:`~pyspark.ml.PipelineModel` (one multi-column
-``StringIndexer``, a ``VectorAssembler``, a ``MinMaxScaler`` and a final assembler), so it
-can be saved and re-applied to new rollups. Indices rank train values by descending
+``StringIndexer``, a ``MinMaxScaler`` over the statistics as one vector, and an assembler),
+so it can be saved and re-applied to new rollups. Indices rank train values by descending
 frequency, ties by ascending code-point order; null and unseen values share the index k.
 Index slots carry nominal metadata, so tree learners treat them as categories.
 
@@ -18,10 +18,10 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import MinMaxScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window, functions as F
 
-from panelml.operators.rollup import rollup_feature_names, wide_rollup
+from panelml.operators.rollup import rollup_feature_names
 from panelml.spec import PanelSpec
 
 SCALE_MIN, SCALE_MAX = 0.1, 0.9
@@ -55,21 +55,26 @@ def feature_pipeline(spec: PanelSpec, output: str = "features") -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCols=code_columns(spec), outputCols=index_columns(spec),
                       handleInvalid="keep", stringOrderType="frequencyDesc"),
-        VectorAssembler(inputCols=rollup_feature_names(spec), outputCol="numeric_raw"),
         MinMaxScaler(inputCol="numeric_raw", outputCol="numeric_scaled", min=SCALE_MIN, max=SCALE_MAX),
         VectorAssembler(inputCols=index_columns(spec) + ["numeric_scaled"], outputCol=output),
     ])
 
 
+def indexer_input(rollup: DataFrame, spec: PanelSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The statistics as one vector, and each categorical column's last value by name."""
+    return rollup.select(*keep, array_to_vector(F.col("stats")).alias("numeric_raw"),
+                         *[F.col("last_codes")[j].alias(c) for j, c in enumerate(code_columns(spec))])
+
+
 def fit_features(train_rollup: DataFrame, spec: PanelSpec) -> PipelineModel:
     """Fit indexing and scaling on train rollup rows only (``stats`` / ``last_codes`` arrays)."""
-    return feature_pipeline(spec).fit(wide_rollup(train_rollup, spec))
+    return feature_pipeline(spec).fit(indexer_input(train_rollup, spec))
 
 
 def apply_features(model: PipelineModel, rollup: DataFrame, spec: PanelSpec,
                    keep: tuple[str, ...]) -> DataFrame:
     """Feature vectors for rollup rows; ``keep`` columns are carried through."""
-    out = model.transform(wide_rollup(rollup, spec, keep=keep))
+    out = model.transform(indexer_input(rollup, spec, keep))
     return out.select(*keep, "features")
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StringType
 
 from panelml.functions.columns import category_text, is_floating, is_numeric, safe_ratio
-from panelml.operators.rollup import rollup_cells
 from panelml.operators.statements import (dedupe_statements, fill_statements, statement_keys,
                                           usable_labels)
 from panelml.spec import PanelSpec
@@ -155,8 +154,3 @@ def zero_fill_statements(statements: DataFrame, spec: PanelSpec) -> DataFrame:
     """All rows (repeats kept) with numeric nulls and NaN set to 0, as arrays."""
     from panelml.operators.statements import as_arrays
     return as_arrays(fill_statements(statements.select(*spec.statement_columns), spec), spec)
-
-
-__all__ = ["column_null_profile", "category_value_counts", "statement_count_histogram",
-           "monthly_statement_counts", "approx_feature_quantiles", "default_rate_by_category",
-           "feature_target_correlation", "class_feature_means", "zero_fill_statements", "rollup_cells"]

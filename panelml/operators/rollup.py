@@ -4,20 +4,21 @@ For each continuous column: mean, sample standard deviation, min, max and the la
 (on the statement with the greatest (order, row_id)). For each categorical column: the
 non-null count, the last value (null kept) and the number of distinct non-null values.
 
-The plan is long-form: every statement is unpivoted into one cell per feature column
-(``posexplode`` of a typed array), and grouped aggregates over (entity, column) compute
-all statistics. Each map task sends partial aggregates, so an entity holding a
-large share of the rows is spread over one reducer key per column. A second, narrow
-aggregate gathers each entity's cells back into fixed-order arrays. Both stay independent
-of the number of feature columns in plan size.
+One grouped aggregate computes them all: a vector summary of the continuous columns, the
+whole last statement as one ``max_by``, and counts and distinct sets of the categorical
+codes. Each map task sends one partial row per entity, so an entity holding a large share of
+the statements arrives pre-aggregated, and the number of shuffled rows does not depend on
+the number of columns. The long forms are unpivoted from the finished rollup.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, functions as F
 
-from panelml.functions.columns import category_text
-from panelml.operators.statements import dedupe_statements, fill_statements, usable_labels
+from panelml.operators.statements import (categorical_array, continuous_array, dedupe_statements,
+                                          fill_statements, usable_labels)
 from panelml.spec import PanelSpec
 
 CONTINUOUS_STATS = ("mean", "std", "min", "max", "last")
@@ -30,140 +31,99 @@ def rollup_feature_names(spec: PanelSpec) -> list[str]:
             + [f"{c}_{s}" for c in spec.categorical for s in CATEGORICAL_STATS])
 
 
-def statement_cells(statements: DataFrame, spec: PanelSpec) -> tuple[DataFrame, DataFrame]:
-    """Unpivot statements into continuous and categorical cells.
+def rollup_by(statements: DataFrame, spec: PanelSpec, keys: tuple[str, ...],
+              counts: dict[str, Column] | None = None) -> DataFrame:
+    """Statistics of zero-filled, de-duplicated statements per ``keys``: keys, counts, stats, last_codes.
 
-    Returns ``(entity, _ord, pos, x)`` rows for continuous columns and
-    ``(entity, _ord, pos, code)`` rows for categorical columns (codes as text), where
-    ``pos`` is the column's position in role order. Each side is a ``posexplode`` of one
-    typed array, which keeps the projection inside generated code.
+    ``counts`` names further columns, each the number of statements for which a condition holds.
     """
-    types = {f.name: f.dataType for f in statements.schema.fields}
-    order = F.struct(spec.order, spec.row_id).alias("_ord")
-    cont = statements.select(spec.entity, order, F.posexplode(
-        F.array(*[F.col(c).cast("double") for c in spec.continuous])).alias("pos", "x"))
-    cat = statements.select(spec.entity, order, F.posexplode(
-        F.array(*[category_text(F.col(c), types[c]) for c in spec.categorical])).alias("pos", "code"))
-    return cont, cat
-
-
-def rollup_cells(statements: DataFrame, spec: PanelSpec) -> DataFrame:
-    """Grouped statistics per (entity, pos) over already de-duplicated, filled statements.
-
-    Continuous positions come first (0 .. n-1), categorical positions follow (n ..).
+    counts = counts or {}
+    s = statements.select(*keys, *[c.alias(name) for name, c in counts.items()], F.struct(spec.order, spec.row_id).alias("_ord"),
+                          continuous_array(statements, spec).alias("_x"),
+                          categorical_array(statements, spec).alias("_codes"))
+    summary = Summarizer.metrics("mean", "std", "min", "max").summary(array_to_vector(F.col("_x")))
+    codes = [F.col("_codes")[j] for j in range(spec.n_categorical)]
+    g = s.groupBy(*keys).agg(
+        *[F.count_if(F.col(name)).alias(name) for name in counts], summary.alias("_m"), F.max_by(F.struct("_x", "_codes"), "_ord").alias("_last"),
+        *[F.count(c).alias(f"_count{j}") for j, c in enumerate(codes)],
+        *[F.collect_set(c).alias(f"_set{j}") for j, c in enumerate(codes)])
+    per_column = F.arrays_zip(*[vector_to_array(F.col(f"_m.{k}")).alias(k) for k in CONTINUOUS_STATS[:-1]],
+                              F.col("_last._x").alias("last"))
+    stats = F.flatten(F.transform(per_column, lambda c: F.array(*[c[k] for k in CONTINUOUS_STATS])))
+    category_counts = [v.cast("double") for j in range(spec.n_categorical)
+                       for v in (F.col(f"_count{j}"), F.size(f"_set{j}"))]
+    return g.select(*keys, *counts, F.concat(stats, F.array(*category_counts)).alias("stats"),
+                    F.col("_last._codes").alias("last_codes"))
+
+
+def entity_rollup(statements: DataFrame, spec: PanelSpec, dedupe: bool = True) -> DataFrame:
+    """Rollup of every entity (labelled or not): entity, stats, last_codes.
+
+    Null and NaN count as 0 in numeric columns; the deviation of a single statement is 0.
     """
-    cont, cat = statement_cells(statements, spec)
-    c = cont.groupBy(spec.entity, "pos").agg(
-        F.avg("x").alias("mean"),
-        F.stddev_samp("x").alias("std"),
-        F.min("x").alias("min"),
-        F.max("x").alias("max"),
-        F.max_by("x", "_ord").alias("last"))
-    k = cat.groupBy(spec.entity, "pos").agg(
-        F.count("code").alias("count"),
-        F.max_by("code", "_ord").alias("last_code"),
-        F.size(F.collect_set("code")).cast("bigint").alias("nunique"))
-    k = k.withColumn("pos", F.col("pos") + F.lit(spec.n_continuous))
-    return c.unionByName(k, allowMissingColumns=True)
-
-
-def _zero(c: Column) -> Column:
-    return F.nanvl(F.coalesce(c, F.lit(0.0)), F.lit(0.0))
-
+    s = statements.select(*spec.statement_columns)
+    s = fill_statements(dedupe_statements(s) if dedupe else s, spec)
+    return rollup_by(s, spec, (spec.entity,))
 
-def assemble_rollup(cells: DataFrame, spec: PanelSpec) -> DataFrame:
-    """Gather (entity, pos) statistics into ``stats`` and ``last_codes`` arrays per entity.
 
-    Missing statistics (a one-statement standard deviation) become 0.
-    """
-    n = spec.n_continuous
-    gathered = cells.groupBy(spec.entity).agg(
-        F.array_sort(F.collect_list(F.struct("pos", "mean", "std", "min", "max", "last",
-                                             "last_code", "count", "nunique"))).alias("_c"))
-    cont = F.filter("_c", lambda s: s["pos"] < n)
-    cat = F.filter("_c", lambda s: s["pos"] >= n)
-    stats = F.concat(
-        F.flatten(F.transform(cont, lambda s: F.array(*[_zero(s[k]) for k in CONTINUOUS_STATS]))),
-        F.flatten(F.transform(cat, lambda s: F.array(s["count"].cast("double"),
-                                                    s["nunique"].cast("double")))),
-    )
-    return gathered.select(spec.entity, stats.alias("stats"),
-                           F.transform(cat, lambda s: s["last_code"]).alias("last_codes"))
-
-
-def entity_rollup(statements: DataFrame, spec: PanelSpec, fill: bool = True,
-                  dedupe: bool = True) -> DataFrame:
-    """Rollup of every entity (labelled or not): entity, stats, last_codes."""
-    s = dedupe_statements(statements) if dedupe else statements
-    s = s.select(*spec.statement_columns)
-    if fill:
-        s = fill_statements(s, spec)
-    return assemble_rollup(rollup_cells(s, spec), spec)
-
-
-def customer_rollup(statements: DataFrame, labels: DataFrame, spec: PanelSpec,
-                    fill: bool = True) -> DataFrame:
+def customer_rollup(statements: DataFrame, labels: DataFrame, spec: PanelSpec) -> DataFrame:
     """Rollup of labelled entities plus the label: the model input table.
 
     The rollup runs before the label join, so the join sees one row per entity on both
     sides and never a skewed statement-level key.
     """
-    roll = entity_rollup(statements, spec, fill=fill)
-    return roll.join(usable_labels(labels, spec), spec.entity, "inner").select(
+    return entity_rollup(statements, spec).join(usable_labels(labels, spec), spec.entity, "inner").select(
         spec.entity, spec.label, "stats", "last_codes")
 
 
 def rollup_per_statement(rollup: DataFrame, statements: DataFrame, spec: PanelSpec) -> DataFrame:
-    """Repeat each entity's rollup once per distinct statement (statement grain, so entities with more statements weigh more)."""
+    """Repeat each entity's row once per distinct statement (statement grain, so entities with more statements weigh more)."""
     keys = statements.select(spec.entity, spec.row_id).distinct()
     return keys.join(rollup, spec.entity, "inner").select(spec.row_id, *rollup.columns)
 
 
-def labelled_cells(statements: DataFrame, labels: DataFrame, spec: PanelSpec) -> DataFrame:
-    """Long-form (entity, pos) statistics of labelled entities after zero-fill."""
-    s = fill_statements(dedupe_statements(statements).select(*spec.statement_columns), spec)
-    cells = rollup_cells(s, spec)
-    ids = usable_labels(labels, spec).select(spec.entity)
-    return cells.join(ids, spec.entity, "left_semi")
+def _names(columns: tuple[str, ...]) -> Column:
+    return F.array(*[F.lit(c) for c in columns])
+
+
+def continuous_long(rollup: DataFrame, spec: PanelSpec, keys: tuple[str, ...]) -> DataFrame:
+    """One row per rollup row and continuous column: keys, column_name, mean, std, min, max, last."""
+    width = len(CONTINUOUS_STATS)
+    cells = F.transform(_names(spec.continuous), lambda name, i: F.struct(
+        name.alias("column_name"),
+        *[F.get("stats", i * width + j).alias(k) for j, k in enumerate(CONTINUOUS_STATS)]))
+    return rollup.select(*keys, F.inline(cells))
+
+
+def categorical_long(rollup: DataFrame, spec: PanelSpec, keys: tuple[str, ...]) -> DataFrame:
+    """One row per rollup row and categorical column: keys, column_name, count, last, nunique."""
+    first = len(CONTINUOUS_STATS) * spec.n_continuous
+    cells = F.transform(_names(spec.categorical), lambda name, i: F.struct(
+        name.alias("column_name"),
+        F.get("stats", i * 2 + first).cast("bigint").alias("count"),
+        F.get("last_codes", i).alias("last"),
+        F.get("stats", i * 2 + first + 1).cast("bigint").alias("nunique")))
+    return rollup.select(*keys, F.inline(cells))
 
 
 def continuous_rollup_long(statements: DataFrame, labels: DataFrame, spec: PanelSpec) -> DataFrame:
-    names = F.array(*[F.lit(c) for c in spec.continuous])
-    cells = labelled_cells(statements, labels, spec).where(F.col("pos") < spec.n_continuous)
-    return cells.select(spec.entity, F.element_at(names, F.col("pos") + 1).alias("column_name"),
-                        *[_zero(F.col(k)).alias(k) for k in CONTINUOUS_STATS])
+    return continuous_long(customer_rollup(statements, labels, spec), spec, (spec.entity,))
 
 
 def categorical_rollup_long(statements: DataFrame, labels: DataFrame, spec: PanelSpec) -> DataFrame:
-    n = spec.n_continuous
-    names = F.array(*[F.lit(c) for c in spec.categorical])
-    cells = labelled_cells(statements, labels, spec).where(F.col("pos") >= n)
-    return cells.select(spec.entity, F.element_at(names, F.col("pos") - n + 1).alias("column_name"),
-                        F.col("count").cast("bigint").alias("count"),
-                        F.col("last_code").alias("last"),
-                        F.col("nunique").cast("bigint").alias("nunique"))
+    return categorical_long(customer_rollup(statements, labels, spec), spec, (spec.entity,))
 
 
-def approx_distinct_categories(statements: DataFrame, labels: DataFrame, spec: PanelSpec,
-                               rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of each labelled entity's distinct categorical values.
+def approx_distinct_categories(statements: DataFrame, labels: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Sketch-based estimate of each labelled entity's distinct categorical values.
 
-    The sketch has a fixed size per (entity, column), unlike an exact distinct set, so it
-    stays cheap for high-cardinality codes on very large panels.
+    The sketch holds few values exactly in a few bytes and has a fixed size beyond that.
+    Copies of a statement do not change it, so no de-duplication is needed first.
     """
-    names = F.array(*[F.lit(c) for c in spec.categorical])
-    s = fill_statements(dedupe_statements(statements).select(*spec.statement_columns), spec)
-    _, cat = statement_cells(s, spec)
-    est = cat.groupBy(spec.entity, "pos").agg(
-        F.approx_count_distinct("code", rsd).cast("bigint").alias("approx_nunique"))
-    ids = usable_labels(labels, spec).select(spec.entity)
-    return est.join(ids, spec.entity, "left_semi").select(
-        spec.entity, F.element_at(names, F.col("pos") + 1).alias("column_name"), "approx_nunique")
-
-
-def wide_rollup(rollup: DataFrame, spec: PanelSpec, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Expand ``stats`` / ``last_codes`` into named columns (``<c>_mean`` ... ``<c>_last``)."""
-    names = rollup_feature_names(spec)
-    return rollup.select(*keep,
-                         *[F.col("last_codes")[j].alias(f"{c}_last") for j, c in enumerate(spec.categorical)],
-                         *[F.col("stats")[i].alias(nm) for i, nm in enumerate(names)])
+    s = fill_statements(statements.select(*spec.statement_columns), spec)
+    cells = s.select(spec.entity, F.inline(F.arrays_zip(_names(spec.categorical).alias("column_name"),
+                                                        categorical_array(s, spec).alias("code"))))
+    est = cells.groupBy(spec.entity, "column_name").agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("code", F.lit(14))), F.lit(0))
+        .cast("bigint").alias("approx_nunique"))
+    return est.join(usable_labels(labels, spec).select(spec.entity), spec.entity, "left_semi")

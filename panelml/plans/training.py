@@ -14,8 +14,6 @@ import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, MapType, StringType,
-                               StructField, StructType)
 
 from panelml.models import store
 from panelml.models.families import ALL_FAMILIES, DEFAULT_SEED, VOTING_FAMILIES, score
@@ -30,17 +28,11 @@ from panelml.sources import tables as T
 from panelml.spec import PanelSpec
 
 ENTITY = "customer_ID"
-METRICS_SCHEMA = StructType([
-    StructField("model", StringType()), StructField("accuracy", DoubleType()),
-    StructField("precision", DoubleType()), StructField("recall", DoubleType()),
-    StructField("f1", DoubleType()), StructField("auc", DoubleType()),
-    StructField("params", MapType(StringType(), StringType())),
-])
 
 
 # Part of every cache key: bump it when the layout or meaning of cached tables or models
 # changes, so outputs of older code are never reused.
-CACHE_FORMAT = 2
+CACHE_FORMAT = 3
 
 
 def _key(*parts) -> str:
@@ -59,11 +51,23 @@ def with_split(rollup: DataFrame, spec: PanelSpec, seed: int = DEFAULT_SEED, wei
     return rollup.withColumn("split", split_label(unit_hash(F.col(spec.entity), SPLIT_SALT, seed), weights))
 
 
+def write_once(spark: SparkSession, base: str, write) -> None:
+    """Call ``write(folder)`` unless ``base`` exists; the finished folder appears there at once."""
+    if not path_exists(spark, base):
+        tmp = f"{base}.tmp-{uuid.uuid4().hex[:8]}"
+        write(tmp)
+        if not rename_path(spark, tmp, base):
+            remove_own_path(spark, tmp)
+
+
 def labelled_rollup(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED):
+    """(spec, rollup of labelled customers with their split): written once per input, then read."""
     spec = T.load_spec(spark, data_dir)
-    roll = customer_rollup(T.read_table(spark, data_dir, T.STATEMENTS),
-                           T.read_table(spark, data_dir, T.LABELS), spec)
-    return spec, with_split(roll, spec, seed)
+    base = work_path(spark, "rollups", _key(_source_id(spark, data_dir)))
+    write_once(spark, base, lambda out: T.write_parquet(
+        customer_rollup(T.read_table(spark, data_dir, T.STATEMENTS),
+                        T.read_table(spark, data_dir, T.LABELS), spec), out))
+    return spec, with_split(spark.read.parquet(base), spec, seed)
 
 
 class FeatureTables:
@@ -107,12 +111,7 @@ def feature_tables(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     """Build (once) and return the customer-grain feature tables for ``data_dir``."""
     spec, roll = labelled_rollup(spark, data_dir, seed)
     base = work_path(spark, "features", _key(_source_id(spark, data_dir), "entity", seed))
-    if not path_exists(spark, f"{base}/_READY"):
-        tmp = f"{base}.tmp-{uuid.uuid4().hex[:8]}"
-        write_feature_tables(spark, roll, spec, tmp)
-        T.write_parquet(spark.range(1), f"{tmp}/_READY")
-        if not rename_path(spark, tmp, base):
-            remove_own_path(spark, tmp)
+    write_once(spark, base, lambda out: write_feature_tables(spark, roll, spec, out))
     return FeatureTables(spark, base, spec)
 
 
@@ -123,11 +122,10 @@ def model_dir_for(spark: SparkSession, data_dir: str, k: int, seed: int = DEFAUL
 
 
 def _metrics_rows(spark: SparkSession, tuned: list, test: DataFrame) -> DataFrame:
-    scored = None
+    path = new_run_path(spark, "test-scores")
     for t in tuned:
-        s = score(t.model, test, t.family)
-        scored = s if scored is None else scored.unionByName(s)
-    m = ev.compare_models(scored)
+        score(t.model, test, t.family).write.mode("append").parquet(path)
+    m = ev.compare_models(spark.read.parquet(path))
     params = spark.createDataFrame([(t.family, t.params) for t in tuned],
                                    "model_name string, params map<string,string>")
     return m.join(params, "model_name", "inner").select(
@@ -238,9 +236,9 @@ def _voting_models(spark: SparkSession, data_dir: str, k: int = 2, seed: int = D
 def score_customers(spark: SparkSession, data_dir: str, family: str = "LogisticRegression",
                     k: int = 2, seed: int = DEFAULT_SEED) -> DataFrame:
     """Class-1 score and 0/1 prediction of every test customer from a saved classifier."""
-    ft, mdir = _voting_models(spark, data_dir, k, seed)
-    model = store.load_model(mdir, family)
-    return score(model, ft.test, family).select(ENTITY, "target", "raw_score", "probability", "prediction")
+    ft = feature_tables(spark, data_dir, seed)
+    _, (tuned,) = tune_families(spark, ft, data_dir, [family], k, seed)
+    return score(tuned.model, ft.test, family).select(ENTITY, "target", "raw_score", "probability", "prediction")
 
 
 def run_ensemble_job(spark: SparkSession, test: DataFrame, model_dir: str, report_path: str | None = None,
@@ -321,12 +319,15 @@ def save_feature_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
 
 
 def feature_vectors_per_statement(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Statement-grain vectors: the rollup repeated per labelled statement, fitted on those rows."""
+    """Statement-grain vectors: fitted on the rollup repeated per labelled statement.
+
+    A customer's statements share one vector, so it is computed once and then joined to them.
+    """
     spec, roll = labelled_rollup(spark, data_dir, seed)
-    per = rollup_per_statement(roll, T.read_table(spark, data_dir, T.STATEMENTS), spec)
-    model = fx.fit_features(per.where(F.col("split") == "train"), spec)
-    keep = (spec.row_id, ENTITY, "split", "target")
-    return fx.as_array(fx.apply_features(model, per, spec, keep))
+    statements = T.read_table(spark, data_dir, T.STATEMENTS)
+    model = fx.fit_features(rollup_per_statement(roll.where(F.col("split") == "train"), statements, spec), spec)
+    vectors = fx.as_array(fx.apply_features(model, roll, spec, (ENTITY, "split", "target")))
+    return rollup_per_statement(vectors, statements, spec)
 
 
 def category_index_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
