@@ -38,17 +38,18 @@ def trend_features(statements: DataFrame, labels: DataFrame, spec: PanelSpec) ->
     s = fill_statements(dedupe_statements(statements.select(*spec.statement_columns)), spec)
     first = statements.select(F.min(spec.order)).first()[0]  # one date; keeps day numbers small
     day = F.datediff(spec.order, F.lit(first).cast("date")).cast("double")
-    s = s.select(spec.entity, spec.order, spec.row_id, day.alias("t"), continuous_array(s, spec).alias("x"))
+    s = s.select(spec.entity, F.struct(spec.order, spec.row_id).alias("_ord"), day.alias("_day"),
+                 continuous_array(s, spec).alias("_x"))
 
     # Spark keeps only the two newest rows per entity and task before it shuffles them.
-    newest = Window.partitionBy(spec.entity).orderBy(F.desc(spec.order), F.desc(spec.row_id))
-    two = (s.withColumn("n", F.row_number().over(newest)).where("n <= 2").groupBy(spec.entity)
-           .agg(F.max_by("x", -F.col("n")).alias("last"), F.max_by("x", "n").alias("before")))
+    newest = Window.partitionBy(spec.entity).orderBy(F.desc("_ord"))
+    two = (s.withColumn("_n", F.row_number().over(newest)).where("_n <= 2").groupBy(spec.entity)
+           .agg(F.max_by("_x", -F.col("_n")).alias("last"), F.max_by("_x", "_n").alias("before")))
 
-    both = F.concat("x", F.transform("x", lambda v: v * F.col("t")))
+    both = F.concat("_x", F.transform("_x", lambda v: v * F.col("_day")))
     moments = s.groupBy(spec.entity).agg(
-        Summarizer.mean(array_to_vector(both)).alias("m"), F.avg("t").alias("mean_t"),
-        F.var_pop("t").alias("var_t"), (F.min("t") < F.max("t")).alias("spread"))
+        Summarizer.mean(array_to_vector(both)).alias("m"), F.avg("_day").alias("mean_t"),
+        F.var_pop("_day").alias("var_t"), (F.min("_day") < F.max("_day")).alias("spread"))
     k = spec.n_continuous
     moments = moments.withColumn("m", vector_to_array("m")).select(
         spec.entity, "mean_t", "var_t", "spread", F.slice("m", 1, k).alias("mean"),

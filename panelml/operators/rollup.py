@@ -38,13 +38,15 @@ def rollup_by(statements: DataFrame, spec: PanelSpec, keys: tuple[str, ...],
     ``counts`` names further columns, each the number of statements for which a condition holds.
     """
     counts = counts or {}
-    s = statements.select(*keys, *[c.alias(name) for name, c in counts.items()], F.struct(spec.order, spec.row_id).alias("_ord"),
+    s = statements.select(*keys, *[c.alias(name) for name, c in counts.items()],
+                          F.struct(spec.order, spec.row_id).alias("_ord"),
                           continuous_array(statements, spec).alias("_x"),
                           categorical_array(statements, spec).alias("_codes"))
     summary = Summarizer.metrics("mean", "std", "min", "max").summary(array_to_vector(F.col("_x")))
     codes = [F.col("_codes")[j] for j in range(spec.n_categorical)]
     g = s.groupBy(*keys).agg(
-        *[F.count_if(F.col(name)).alias(name) for name in counts], summary.alias("_m"), F.max_by(F.struct("_x", "_codes"), "_ord").alias("_last"),
+        *[F.count_if(F.col(name)).alias(name) for name in counts],
+        summary.alias("_m"), F.max_by(F.struct("_x", "_codes"), "_ord").alias("_last"),
         *[F.count(c).alias(f"_count{j}") for j, c in enumerate(codes)],
         *[F.collect_set(c).alias(f"_set{j}") for j, c in enumerate(codes)])
     per_column = F.arrays_zip(*[vector_to_array(F.col(f"_m.{k}")).alias(k) for k in CONTINUOUS_STATS[:-1]],

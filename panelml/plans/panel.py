@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from panelml.operators import history
 from panelml.operators import profile, rollup, sampling, statements as st
 from panelml.sources import tables as T
 from panelml.spec import PanelSpec
@@ -62,6 +63,17 @@ def customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.customer_rollup(s, lab, spec)
 
 
+def monthly_rollup_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known about each customer at the end of every month, for back-tests."""
+    return history.monthly_snapshots(T.read_table(spark, data_dir, T.STATEMENTS), T.load_spec(spark, data_dir))
+
+
+def customer_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each labelled customer is heading: latest change, distance from the mean, slope."""
+    return history.trend_features(T.read_table(spark, data_dir, T.STATEMENTS),
+                                  T.read_table(spark, data_dir, T.LABELS), T.load_spec(spark, data_dir))
+
+
 def customer_rollup_per_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     spec, s, lab = _inputs(spark, data_dir)
     roll = rollup.customer_rollup(s, lab, spec)

@@ -1,8 +1,9 @@
 """Structured Streaming versions of the statement jobs.
 
 Statements (or delivered lines) are read with a file stream source; each query runs with
-an ``availableNow`` trigger and a checkpoint under the shared work folder, so a stopped
-query restarts from its checkpoint without losing or repeating rows.
+an ``availableNow`` trigger and keeps its output and checkpoint in ``work_dir``, by default a
+new folder. Pass the folder of an earlier run to go on where it stopped: a micro-batch that runs
+again replaces what it wrote before, so no row is lost or repeated.
 
 * ``stream_attach_labels``: stateful ``dropDuplicates`` on the row id across the whole
   stream, then a stream-static join to the label table.
@@ -13,7 +14,7 @@ query restarts from its checkpoint without losing or repeating rows.
 * ``stream_ingest_statement_files``: each micro-batch parses its deliveries; a delivery
   whose content fingerprint was already ingested adds nothing.
 * ``stream_watermarked_statement_counts``: a windowed count with a watermark on the
-  statement date; rows later than the watermark are dropped by design.
+  statement date; rows later than the watermark are dropped by design. Open weeks are reported too.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from panelml.operators.profile import monthly_statement_counts
 from panelml.operators.rollup import entity_rollup
@@ -46,6 +48,19 @@ def run_available(query_builder, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def write_batch(rows: DataFrame, root: str, epoch: int) -> None:
+    """Keep the rows of one micro-batch; when it runs again, they take the place of the first ones."""
+    rows.write.mode("overwrite").parquet(f"{root}/epoch={epoch}")
+
+
+def earlier_batches(spark: SparkSession, root: str, like: DataFrame, epoch: int) -> DataFrame:
+    """What micro-batches before ``epoch`` wrote with :func:`write_batch`."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], like.schema)
+    schema = StructType([*like.schema.fields, StructField("epoch", LongType())])
+    return spark.read.schema(schema).parquet(root).where(F.col("epoch") < epoch).drop("epoch")
+
+
 def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     if path_exists(spark, path):
         return spark.read.parquet(path)
@@ -61,9 +76,9 @@ def stream_attach_labels_to(spark: SparkSession, statements: DataFrame, labels:
                   checkpoint)
 
 
-def stream_attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_attach_labels(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     spec = T.load_spec(spark, data_dir)
-    run = new_run_path(spark, "stream-labels")
+    run = work_dir or new_run_path(spark, "stream-labels")
     stream = table_stream(spark, data_dir, T.STATEMENTS).select(*spec.statement_columns)
     stream_attach_labels_to(spark, stream, T.read_table(spark, data_dir, T.LABELS), spec,
                             f"{run}/out", f"{run}/checkpoint")
@@ -99,10 +114,10 @@ def _upsert(spark: SparkSession, root: str, rows: DataFrame, keys: list[str]) ->
     write_version(spark, kept.unionByName(rows), root)
 
 
-def stream_customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_rollup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per-customer rollups kept current as statements stream in (late rows included)."""
     spec = T.load_spec(spark, data_dir)
-    run = new_run_path(spark, "stream-rollup")
+    run = work_dir or new_run_path(spark, "stream-rollup")
     store = StatementStore(spark, f"{run}/statements", spec)
     labels = usable_labels(T.read_table(spark, data_dir, T.LABELS), spec)
 
@@ -119,10 +134,10 @@ def stream_customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, f"{run}/rollup")
 
 
-def stream_monthly_statement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_statement_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Monthly statement and customer counts maintained as statements stream in."""
     spec = T.load_spec(spark, data_dir)
-    run = new_run_path(spark, "stream-monthly")
+    run = work_dir or new_run_path(spark, "stream-monthly")
     store = StatementStore(spark, f"{run}/statements", spec)
     labels = T.read_table(spark, data_dir, T.LABELS)
 
@@ -134,88 +149,88 @@ def stream_monthly_statement_counts(spark: SparkSession, data_dir: str) -> DataF
     return monthly_statement_counts(store.read(), labels, spec)
 
 
-def stream_ingest_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_statement_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Ingest delivered lines as they arrive; identical repeat deliveries add nothing."""
     spec = T.load_spec(spark, data_dir)
     schema = T.read_table(spark, data_dir, T.STATEMENTS).select(*spec.statement_columns).schema
-    run = new_run_path(spark, "stream-ingest")
+    run = work_dir or new_run_path(spark, "stream-ingest")
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        fp = D.delivery_fingerprints(batch)
-        done = _read_or_empty(spark, f"{run}/deliveries", fp)
-        fresh = fp.join(done.select("file_name", "lines", "_h1", "_h2"),
-                        ["file_name", "lines", "_h1", "_h2"], "left_anti")
+        fresh = _fresh_deliveries(spark, batch, f"{run}/deliveries", epoch)
         lines = batch.join(fresh.select(*D.DELIVERY), D.DELIVERY, "left_semi")
         valid, rejects = D.ingest(lines, schema, spec, f"{run}/staged/{epoch}-{uuid.uuid4().hex[:8]}")
-        valid.write.mode("append").parquet(f"{run}/statements")
-        rejects.write.mode("append").parquet(f"{run}/quarantine")
-        fresh.write.mode("append").parquet(f"{run}/deliveries")
+        write_batch(valid, f"{run}/statements", epoch)
+        write_batch(rejects, f"{run}/quarantine", epoch)
+        write_batch(fresh, f"{run}/deliveries", epoch)
 
     stream = table_stream(spark, data_dir, T.FILES)
     run_available(stream.writeStream.foreachBatch(each_batch), f"{run}/checkpoint")
     if not path_exists(spark, f"{run}/statements"):
         return spark.createDataFrame([], "file_name string")
-    return D.typed_arrays(spark.read.parquet(f"{run}/statements"), schema, spec)
+    return D.typed_arrays(spark.read.parquet(f"{run}/statements").drop("epoch"), schema, spec)
 
 
 def stream_watermarked_statement_counts(spark: SparkSession, data_dir: str,
-                                        watermark: str = "30 days") -> DataFrame:
+                                        watermark: str = "30 days", work_dir: str | None = None) -> DataFrame:
     """Statements per statement week, with a watermark on the statement date (late rows dropped)."""
     spec = T.load_spec(spark, data_dir)
-    run = new_run_path(spark, "stream-weekly")
+    run = work_dir or new_run_path(spark, "stream-weekly")
     stream = table_stream(spark, data_dir, T.STATEMENTS).select(
         spec.row_id, F.col(spec.order).cast("timestamp").alias("ts"))
     counts = (stream.withWatermark("ts", watermark)
               .dropDuplicatesWithinWatermark([spec.row_id])
               .groupBy(F.window("ts", "7 days").alias("week"))
               .agg(F.count("*").alias("statements")))
-    run_available(counts.writeStream.format("parquet").option("path", f"{run}/out").outputMode("append"),
+    weekly = counts.select(F.col("week.start").alias("week_start"), F.col("week.end").alias("week_end"), "statements")
+    run_available(weekly.writeStream.outputMode("update")
+                  .foreachBatch(lambda changed, epoch: write_batch(changed, f"{run}/out", epoch)),
                   f"{run}/checkpoint")
-    out = spark.read.parquet(f"{run}/out")
-    return out.select(F.col("week.start").alias("week_start"), F.col("week.end").alias("week_end"), "statements")
+    return (spark.read.parquet(f"{run}/out").groupBy("week_start", "week_end")
+            .agg(F.max_by("statements", "epoch").alias("statements")))
 
 
-def _fresh_deliveries(spark: SparkSession, batch: DataFrame, done_path: str) -> DataFrame:
+def _fresh_deliveries(spark: SparkSession, batch: DataFrame, done_path: str, epoch: int) -> DataFrame:
     """Fingerprints of the batch's deliveries whose content was not seen in earlier batches."""
     fp = D.delivery_fingerprints(batch)
-    done = _read_or_empty(spark, done_path, fp)
+    done = earlier_batches(spark, done_path, fp, epoch)
     return fp.join(done.select("file_name", "lines", "_h1", "_h2"), ["file_name", "lines", "_h1", "_h2"],
                    "left_anti")
 
 
-def stream_merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_merge_deliveries(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Upsert each arriving delivery into the statement table; one atomic version per micro-batch."""
     from panelml.plans.delivery import merge_statements
     from panelml.operators.statements import dedupe_statements
-    from panelml.sources.versioned import read_current, write_version
+    from panelml.sources.versioned import current_version, read_current, write_version
     spec = T.load_spec(spark, data_dir)
     schema = T.read_table(spark, data_dir, T.STATEMENTS).select(*spec.statement_columns).schema
-    run = new_run_path(spark, "stream-merge")
+    run = work_dir or new_run_path(spark, "stream-merge")
     table = f"{run}/statements"
-    write_version(spark, dedupe_statements(T.read_table(spark, data_dir, T.STATEMENTS)
-                                           .select(*schema.fieldNames())), table)
+    if current_version(spark, table) is None:
+        write_version(spark, dedupe_statements(T.read_table(spark, data_dir, T.STATEMENTS)
+                                               .select(*schema.fieldNames())), table)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        fresh = _fresh_deliveries(spark, batch, f"{run}/deliveries")
+        fresh = _fresh_deliveries(spark, batch, f"{run}/deliveries", epoch)
         lines = batch.join(fresh.select(*D.DELIVERY), D.DELIVERY, "left_semi")
         valid, _ = D.ingest(lines, schema, spec, f"{run}/staged/{epoch}-{uuid.uuid4().hex[:8]}")
         write_version(spark, merge_statements(read_current(spark, table), valid, spec), table)
-        fresh.write.mode("append").parquet(f"{run}/deliveries")
+        write_batch(fresh, f"{run}/deliveries", epoch)
 
     run_available(table_stream(spark, data_dir, T.FILES).writeStream.foreachBatch(each_batch),
                   f"{run}/checkpoint")
     return as_arrays(read_current(spark, table), spec)
 
 
-def stream_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delivery_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Audit rows per delivery as deliveries arrive; ``repeat`` also looks at earlier batches."""
     spec = T.load_spec(spark, data_dir)
     schema = T.read_table(spark, data_dir, T.STATEMENTS).select(*spec.statement_columns).schema
-    run = new_run_path(spark, "stream-audit")
+    run = work_dir or new_run_path(spark, "stream-audit")
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         fp = D.delivery_fingerprints(batch)
-        seen = _read_or_empty(spark, f"{run}/fingerprints", fp.withColumn("_first", F.col("received_at")))
+        seen = earlier_batches(spark, f"{run}/fingerprints", fp, epoch)
         earlier = (fp.alias("n").join(seen.alias("o"), ["file_name", "lines", "_h1", "_h2"], "inner")
                    .where(F.col("o.received_at") < F.col("n.received_at"))
                    .select("file_name", F.col("n.received_at").alias("received_at")).distinct()
@@ -224,16 +239,16 @@ def stream_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         audit = (audit.join(earlier, D.DELIVERY, "left")
                  .withColumn("repeat", F.col("repeat") | F.coalesce(F.col("_seen"), F.lit(False)))
                  .drop("_seen"))
-        audit.write.mode("append").parquet(f"{run}/audit")
-        fp.withColumn("_first", F.col("received_at")).write.mode("append").parquet(f"{run}/fingerprints")
+        write_batch(audit, f"{run}/audit", epoch)
+        write_batch(fp, f"{run}/fingerprints", epoch)
 
     run_available(table_stream(spark, data_dir, T.FILES).writeStream.foreachBatch(each_batch),
                   f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/audit")
+    return spark.read.parquet(f"{run}/audit").drop("epoch")
 
 
 def stream_score_statements(spark: SparkSession, data_dir: str, family: str = "LogisticRegression",
-                            k: int = 2) -> DataFrame:
+                            k: int = 2, work_dir: str | None = None) -> DataFrame:
     """Re-score every customer a micro-batch touches, with the saved feature model and classifier.
 
     The statement store keeps each customer's full history, so a score always reflects all
@@ -245,7 +260,7 @@ def stream_score_statements(spark: SparkSession, data_dir: str, family: str = "L
     ft = TR.feature_tables(spark, data_dir)
     TR.tune_families(spark, ft, data_dir, [family], k)
     mdir = TR.model_dir_for(spark, data_dir, k)
-    run = new_run_path(spark, "stream-score")
+    run = work_dir or new_run_path(spark, "stream-score")
     store = StatementStore(spark, f"{run}/statements", spec)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
