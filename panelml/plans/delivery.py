@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from panelml.operators.rollup import entity_rollup
 from panelml.operators.statements import as_arrays, dedupe_statements
 from panelml.plans import training as TR
-from panelml.session import new_run_path
+from panelml.session import new_run_path, work_path
 from panelml.sources import delivery as D
 from panelml.sources import tables as T
-from panelml.sources.versioned import read_current, write_version
+from panelml.sources.versioned import read_current, read_version, write_version
 from panelml.spec import PanelSpec
 
 KEEP = ("file_name", "line_no", "received_at")
@@ -31,10 +31,11 @@ def ingest_deliveries(spark: SparkSession, files: DataFrame, schema, spec: Panel
     Each run writes complete new versions, so re-running after a stop adds no duplicates.
     Returns (valid, rejects, audit) as read back from the written tables.
     """
-    valid, rejects = D.ingest(files, schema, spec, new_run_path(spark, "staged-lines"))
+    parsed = D.staged_lines(files, schema, spec, new_run_path(spark, "staged-lines"))
+    valid, rejects = D.split_lines(D.originals_only(parsed, files))
     write_version(spark, valid.select(*KEEP, *[f.name for f in schema.fields]), table_root)
     write_version(spark, rejects, quarantine_root)
-    audit = D.delivery_summary(files, schema, spec, new_run_path(spark, "staged-lines"))
+    audit = D.delivery_summary(files, parsed)
     if audit_root:
         write_version(spark, audit, audit_root)
     return read_current(spark, table_root), read_current(spark, quarantine_root), audit
@@ -56,7 +57,7 @@ def statement_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     spec, schema, files = _inputs(spark, data_dir)
-    return D.delivery_summary(files, schema, spec, new_run_path(spark, "staged-lines"))
+    return D.delivery_summary(files, D.staged_lines(files, schema, spec, new_run_path(spark, "staged-lines")))
 
 
 def merge_statements(base: DataFrame, delivered: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -77,28 +78,42 @@ def merge_statements(base: DataFrame, delivered: DataFrame, spec: PanelSpec) ->
     return picked.select(spec.row_id, "_r.*").select(*cols)
 
 
-def merged_statements(spark: SparkSession, data_dir: str) -> tuple[PanelSpec, DataFrame]:
+def statement_table_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the merged statement table of ``data_dir`` is kept from run to run."""
+    return work_path(spark, "statement-tables", TR._key(T.table_path(data_dir, T.STATEMENTS)))
+
+
+def merged_statements(spark: SparkSession, data_dir: str,
+                      table_root: str | None = None) -> tuple[PanelSpec, DataFrame]:
+    """Merge all deliveries and put the result in place of the table's last version."""
     spec, schema, files = _inputs(spark, data_dir)
+    root = table_root or statement_table_root(spark, data_dir)
     base = dedupe_statements(T.read_table(spark, data_dir, T.STATEMENTS).select(*schema.fieldNames()))
     valid, _ = D.ingest(files, schema, spec, new_run_path(spark, "staged-lines"))
-    return spec, merge_statements(base, valid, spec)
+    version = write_version(spark, merge_statements(base, valid, spec), root)
+    return spec, read_version(spark, root, version)
 
 
-def merge_statement_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statement table after upserting every valid delivered statement."""
-    spec, merged = merged_statements(spark, data_dir)
-    root = new_run_path(spark, "statements")
-    write_version(spark, merged, root)
-    return as_arrays(read_current(spark, root), spec)
+def merge_statement_delivery(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """The statement table after upserting every valid delivered statement.
+
+    The table stays in ``table_root``, by default one folder per input. Each run adds a complete
+    version; readers (:func:`panelml.sources.versioned.read_current`) see the last complete one.
+    """
+    spec, merged = merged_statements(spark, data_dir, table_root)
+    return as_arrays(merged, spec)
 
 
 def score_new_statements(spark: SparkSession, data_dir: str, family: str = "LogisticRegression",
                          k: int = 2) -> DataFrame:
-    """Score every customer of the merged statement table with the saved feature model and classifier."""
-    spec, merged = merged_statements(spark, data_dir)
-    ft = TR.feature_tables(spark, data_dir)
+    """Score every customer of the merged statement table with the saved feature model and classifier.
+
+    Raises FileNotFoundError when either was not saved for these tables; nothing is trained here.
+    """
+    ft = TR.saved_feature_tables(spark, data_dir)
     mdir = TR.model_dir_for(spark, data_dir, k)
-    TR.tune_families(spark, ft, data_dir, [family], k)
+    TR.require_saved(spark, ft.model_path, mdir, [family])
+    spec, merged = merged_statements(spark, data_dir)
     roll = entity_rollup(merged, spec, dedupe=False)
     scored = TR.score_rollups(spark, roll, spec, ft.model_path, mdir, family)
     out = new_run_path(spark, "scored")

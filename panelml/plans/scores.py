@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelml.operators import evaluation as ev
+from panelml.operators import comparison, evaluation as ev
+from panelml.session import new_run_path
 from panelml.sources import tables as T
 
 ENTITY = "customer_ID"
@@ -83,16 +84,24 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.model_agreement(prediction_matrix(spark, data_dir))
 
 
-def metrics_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report lines for every model in declared order, then the ensemble's line."""
-    return ev.report_lines(compare_models(spark, data_dir), evaluate_ensemble(spark, data_dir))
+def gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparison.gains_table(scored_rows(spark, data_dir), ENTITY)
 
 
-def write_metrics_report(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Render the report and write it as one text file (fails if ``path`` exists)."""
-    lines = metrics_report_lines(spark, data_dir)
-    T.write_report(lines, path)
-    return lines
+def auc_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparison.auc_differences(scored_rows(spark, data_dir), ENTITY)
+
+
+def metrics_report_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Report lines for every model in declared order, then the ensemble's line.
+
+    They are also written as one text file to ``path`` (by default a new one in the work folder);
+    an existing path is an error.
+    """
+    lines = ev.report_lines(compare_models(spark, data_dir), evaluate_ensemble(spark, data_dir))
+    report = spark.createDataFrame(lines.collect(), lines.schema)  # one line per model family
+    T.write_report(report, path or new_run_path(spark, "metrics-report"))
+    return report
 
 
 # Reference SQL (DuckDB, over views named after the tables) stating what the jobs above
@@ -172,3 +181,42 @@ SELECT model_name, CAST(LEAST(FLOOR(probability * 10), 9) AS INTEGER) AS bin, CO
        AVG(probability) AS mean_probability, AVG(CASE WHEN target = 1 THEN 1.0 ELSE 0.0 END) AS default_rate
 FROM s WHERE probability IS NOT NULL AND NOT isnan(probability) GROUP BY 1, 2
 """
+
+GAINS_TABLE_SQL = _SCORED + """,
+r AS (SELECT model_name, target, COUNT(*) OVER (PARTITION BY model_name) AS n,
+             ROW_NUMBER() OVER (PARTITION BY model_name
+                                ORDER BY COALESCE(probability, raw_score) DESC, customer_ID) AS place
+      FROM s),
+t AS (SELECT model_name, CAST(10 * (place - 1) // n + 1 AS INTEGER) AS tenth, COUNT(*) AS customers,
+             COUNT(*) FILTER (WHERE target = 1) AS defaulters
+      FROM r GROUP BY 1, 2)
+SELECT model_name, tenth, customers, defaulters,
+       SUM(defaulters) OVER (PARTITION BY model_name ORDER BY tenth)
+         / NULLIF(SUM(defaulters) OVER (PARTITION BY model_name), 0) AS captured,
+       defaulters / customers / NULLIF(SUM(defaulters) OVER (PARTITION BY model_name)
+         / SUM(customers) OVER (PARTITION BY model_name), 0) AS lift
+FROM t
+"""
+
+AUC_DIFFERENCES_SQL = _SCORED + """,
+m AS (SELECT DISTINCT model_name FROM model_scores),
+pairs AS (SELECT a.model_name AS model_a, b.model_name AS model_b FROM m a JOIN m b ON a.model_name < b.model_name),
+c AS (SELECT a.model_name AS model_a, b.model_name AS model_b, a.customer_ID, a.target,
+             COALESCE(a.probability, a.raw_score) AS x, COALESCE(b.probability, b.raw_score) AS y
+      FROM s a JOIN s b ON a.customer_ID = b.customer_ID AND a.target = b.target AND a.model_name < b.model_name),
+placed AS (SELECT c.model_a, c.model_b, c.customer_ID, c.target,
+                  AVG(CASE WHEN c.x = o.x THEN 0.5 WHEN (c.x > o.x) = (c.target = 1) THEN 1.0 ELSE 0.0 END) AS u,
+                  AVG(CASE WHEN c.y = o.y THEN 0.5 WHEN (c.y > o.y) = (c.target = 1) THEN 1.0 ELSE 0.0 END) AS v
+           FROM c LEFT JOIN c o ON c.model_a = o.model_a AND c.model_b = o.model_b AND c.target <> o.target
+           GROUP BY 1, 2, 3, 4),
+g AS (SELECT model_a, model_b, COUNT(*) AS customers,
+             COUNT(*) FILTER (WHERE target = 1) AS p, COUNT(*) FILTER (WHERE target = 0) AS q,
+             AVG(u) FILTER (WHERE target = 1) AS auc_a, AVG(v) FILTER (WHERE target = 1) AS auc_b,
+             VAR_SAMP(u - v) FILTER (WHERE target = 1) AS vp, VAR_SAMP(u - v) FILTER (WHERE target = 0) AS vq
+      FROM placed GROUP BY 1, 2)
+SELECT pairs.model_a, pairs.model_b, COALESCE(customers, 0) AS customers,
+       CASE WHEN p > 0 AND q > 0 THEN auc_a END AS auc_a, CASE WHEN p > 0 AND q > 0 THEN auc_b END AS auc_b,
+       CASE WHEN p > 0 AND q > 0 THEN auc_a - auc_b END AS difference,
+       CASE WHEN p > 1 AND q > 1 THEN SQRT(vp / p + vq / q) END AS std_error
+FROM pairs LEFT JOIN g ON pairs.model_a = g.model_a AND pairs.model_b = g.model_b
+"""

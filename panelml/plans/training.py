@@ -110,9 +110,24 @@ def write_feature_tables(spark: SparkSession, rollup: DataFrame, spec: PanelSpec
 def feature_tables(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> FeatureTables:
     """Build (once) and return the customer-grain feature tables for ``data_dir``."""
     spec, roll = labelled_rollup(spark, data_dir, seed)
+    ft = saved_feature_tables(spark, data_dir, seed)
+    write_once(spark, ft.base, lambda out: write_feature_tables(spark, roll, spec, out))
+    return ft
+
+
+def saved_feature_tables(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> FeatureTables:
+    """The feature tables that :func:`feature_tables` saves for ``data_dir``; builds nothing."""
     base = work_path(spark, "features", _key(_source_id(spark, data_dir), "entity", seed))
-    write_once(spark, base, lambda out: write_feature_tables(spark, roll, spec, out))
-    return FeatureTables(spark, base, spec)
+    return FeatureTables(spark, base, T.load_spec(spark, data_dir))
+
+
+def require_saved(spark: SparkSession, feature_model_path: str, model_dir: str, families) -> None:
+    """Raise FileNotFoundError unless the feature model and all ``families`` are saved."""
+    if not path_exists(spark, feature_model_path):
+        raise FileNotFoundError(f"no saved feature model at {feature_model_path}")
+    missing = [f for f in families if not store.model_exists(spark, model_dir, f)]
+    if missing:
+        raise FileNotFoundError(f"no saved {', '.join(missing)} in {model_dir}")
 
 
 def model_dir_for(spark: SparkSession, data_dir: str, k: int, seed: int = DEFAULT_SEED,
@@ -243,10 +258,7 @@ def score_customers(spark: SparkSession, data_dir: str, family: str = "LogisticR
 
 def run_ensemble_job(spark: SparkSession, test: DataFrame, model_dir: str, report_path: str | None = None,
                      families=VOTING_FAMILIES) -> DataFrame:
-    """Load the saved voters (fails if one is missing), vote per customer and evaluate the vote."""
-    missing = [f for f in families if not store.model_exists(spark, model_dir, f)]
-    if missing:
-        raise FileNotFoundError(f"missing saved models: {missing} in {model_dir}")
+    """Load the saved voters, vote per customer and evaluate the vote."""
     scored = None
     for f in families:
         s = score(store.load_model(model_dir, f), test, f)
@@ -261,7 +273,13 @@ def run_ensemble_job(spark: SparkSession, test: DataFrame, model_dir: str, repor
 
 
 def run_ensemble(spark: SparkSession, data_dir: str, k: int = 2, seed: int = DEFAULT_SEED) -> DataFrame:
-    ft, mdir = _voting_models(spark, data_dir, k, seed)
+    """Quality of the vote of the five models saved by :func:`train_and_evaluate`.
+
+    Raises FileNotFoundError when one is missing; nothing is trained here.
+    """
+    ft = saved_feature_tables(spark, data_dir, seed)
+    mdir = model_dir_for(spark, data_dir, k, seed)
+    require_saved(spark, ft.model_path, mdir, VOTING_FAMILIES)
     return run_ensemble_job(spark, ft.test, mdir, new_run_path(spark, "ensemble-report"))
 
 
@@ -369,10 +387,7 @@ def feature_width(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_rollups(spark: SparkSession, rollup: DataFrame, spec: PanelSpec, feature_model_path: str,
                   model_dir: str, family: str = "LogisticRegression") -> DataFrame:
     """Score entity rollups (labelled or not) with a saved feature model and classifier."""
-    if not path_exists(spark, feature_model_path):
-        raise FileNotFoundError(f"no saved feature model at {feature_model_path}")
-    if not store.model_exists(spark, model_dir, family):
-        raise FileNotFoundError(f"no saved {family} model in {model_dir}")
+    require_saved(spark, feature_model_path, model_dir, [family])
     fm = PipelineModel.load(feature_model_path)
     clf = store.load_model(model_dir, family)
     feats = fx.apply_features(fm, rollup.withColumn("target", F.lit(None).cast("int")), spec, (spec.entity, "target"))

@@ -31,7 +31,11 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     v = current_version(spark, root)
     if v is None:
         raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/v-{v}")
+    return read_version(spark, root, v)
+
+
+def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
+    return spark.read.parquet(f"{root.rstrip('/')}/v-{version}")
 
 
 def write_version(spark: SparkSession, df: DataFrame, root: str) -> int:

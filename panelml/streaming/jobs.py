@@ -11,7 +11,8 @@ again replaces what it wrote before, so no row is lost or repeated.
   appends statements not seen before to a statement store (an anti-join on the row id, so
   replaying a batch after a restart adds nothing) and recomputes only the entities the
   batch touched, which keeps late rows exact: ``last`` still follows (order, row id).
-* ``stream_ingest_statement_files``: each micro-batch parses its deliveries; a delivery
+* ``stream_ingest_statement_files``, ``stream_merge_deliveries``, ``stream_delivery_audit``: lines
+  are held until their delivery is complete, so a delivery may span micro-batches; a delivery
   whose content fingerprint was already ingested adds nothing.
 * ``stream_watermarked_statement_counts``: a windowed count with a watermark on the
   statement date; rows later than the watermark are dropped by design. Open weeks are reported too.
@@ -27,7 +28,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from panelml.operators.profile import monthly_statement_counts
 from panelml.operators.rollup import entity_rollup
 from panelml.operators.statements import as_arrays, usable_labels
-from panelml.session import is_folder, new_run_path, path_exists
+from panelml.session import is_folder, list_children, new_run_path, path_exists
 from panelml.sources import delivery as D
 from panelml.sources import tables as T
 from panelml.spec import PanelSpec
@@ -61,6 +62,45 @@ def earlier_batches(spark: SparkSession, root: str, like: DataFrame, epoch: int)
     return spark.read.schema(schema).parquet(root).where(F.col("epoch") < epoch).drop("epoch")
 
 
+# Stands for the deliveries that were still open when the stream ended; after all real epochs.
+AT_END = 2 ** 62
+
+
+def complete_deliveries(spark: SparkSession, batch: DataFrame, root: str, epoch: int) -> DataFrame:
+    """All lines of the deliveries that this micro-batch completes; lines of others are held in ``root``.
+
+    A delivery is complete when its trailer, which is its last line, and as many lines as the
+    trailer's number are there. Only lines of open deliveries are carried from batch to batch.
+    """
+    held = f"{root}/epoch={epoch - 1}"
+    lines = batch.unionByName(spark.read.parquet(held)) if path_exists(spark, held) else batch
+    trailer = F.max(F.when(F.col("line").startswith("TRAILER,"), F.col("line_no")))
+    complete = (lines.groupBy(*D.DELIVERY).agg(F.count("*").alias("_n"), trailer.alias("_last"))
+                .where(F.col("_n") >= F.col("_last")).select(*D.DELIVERY))
+    write_batch(lines.join(complete, D.DELIVERY, "left_anti"), root, epoch)
+    return lines.join(complete, D.DELIVERY, "left_semi")
+
+
+def run_by_delivery(spark: SparkSession, data_dir: str, run: str, process) -> None:
+    """Call ``process(lines, epoch)`` with whole deliveries as they complete, then with those still open.
+
+    ``process`` notes its deliveries in ``run``/deliveries. Open deliveries stay held: a later run
+    takes them up again, and what they gave at the end of this one is replaced.
+    """
+    def each_batch(batch: DataFrame, epoch: int) -> None:
+        lines = complete_deliveries(spark, batch, f"{run}/open", epoch)
+        if not lines.isEmpty():
+            process(lines, epoch)
+
+    run_available(table_stream(spark, data_dir, T.FILES).writeStream.foreachBatch(each_batch),
+                  f"{run}/checkpoint")
+    epochs = [int(name.removeprefix("epoch=")) for name in list_children(spark, f"{run}/open")]
+    if epochs:
+        rest = spark.read.parquet(f"{run}/open/epoch={max(epochs)}")
+        if not rest.isEmpty() or path_exists(spark, f"{run}/deliveries/epoch={AT_END}"):
+            process(rest, AT_END)
+
+
 def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     if path_exists(spark, path):
         return spark.read.parquet(path)
@@ -155,16 +195,15 @@ def stream_ingest_statement_files(spark: SparkSession, data_dir: str, work_dir:
     schema = T.read_table(spark, data_dir, T.STATEMENTS).select(*spec.statement_columns).schema
     run = work_dir or new_run_path(spark, "stream-ingest")
 
-    def each_batch(batch: DataFrame, epoch: int) -> None:
-        fresh = _fresh_deliveries(spark, batch, f"{run}/deliveries", epoch)
-        lines = batch.join(fresh.select(*D.DELIVERY), D.DELIVERY, "left_semi")
+    def process(lines: DataFrame, epoch: int) -> None:
+        fresh = _fresh_deliveries(spark, lines, f"{run}/deliveries", epoch)
+        lines = lines.join(fresh.select(*D.DELIVERY), D.DELIVERY, "left_semi")
         valid, rejects = D.ingest(lines, schema, spec, f"{run}/staged/{epoch}-{uuid.uuid4().hex[:8]}")
         write_batch(valid, f"{run}/statements", epoch)
         write_batch(rejects, f"{run}/quarantine", epoch)
         write_batch(fresh, f"{run}/deliveries", epoch)
 
-    stream = table_stream(spark, data_dir, T.FILES)
-    run_available(stream.writeStream.foreachBatch(each_batch), f"{run}/checkpoint")
+    run_by_delivery(spark, data_dir, run, process)
     if not path_exists(spark, f"{run}/statements"):
         return spark.createDataFrame([], "file_name string")
     return D.typed_arrays(spark.read.parquet(f"{run}/statements").drop("epoch"), schema, spec)
@@ -210,56 +249,49 @@ def stream_merge_deliveries(spark: SparkSession, data_dir: str, work_dir: str |
         write_version(spark, dedupe_statements(T.read_table(spark, data_dir, T.STATEMENTS)
                                                .select(*schema.fieldNames())), table)
 
-    def each_batch(batch: DataFrame, epoch: int) -> None:
-        fresh = _fresh_deliveries(spark, batch, f"{run}/deliveries", epoch)
-        lines = batch.join(fresh.select(*D.DELIVERY), D.DELIVERY, "left_semi")
+    def process(lines: DataFrame, epoch: int) -> None:
+        fresh = _fresh_deliveries(spark, lines, f"{run}/deliveries", epoch)
+        lines = lines.join(fresh.select(*D.DELIVERY), D.DELIVERY, "left_semi")
         valid, _ = D.ingest(lines, schema, spec, f"{run}/staged/{epoch}-{uuid.uuid4().hex[:8]}")
         write_version(spark, merge_statements(read_current(spark, table), valid, spec), table)
         write_batch(fresh, f"{run}/deliveries", epoch)
 
-    run_available(table_stream(spark, data_dir, T.FILES).writeStream.foreachBatch(each_batch),
-                  f"{run}/checkpoint")
+    run_by_delivery(spark, data_dir, run, process)
     return as_arrays(read_current(spark, table), spec)
 
 
 def stream_delivery_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Audit rows per delivery as deliveries arrive; ``repeat`` also looks at earlier batches."""
+    """One audit row per delivery, written once the delivery is complete or the stream ends."""
     spec = T.load_spec(spark, data_dir)
     schema = T.read_table(spark, data_dir, T.STATEMENTS).select(*spec.statement_columns).schema
     run = work_dir or new_run_path(spark, "stream-audit")
 
-    def each_batch(batch: DataFrame, epoch: int) -> None:
-        fp = D.delivery_fingerprints(batch)
-        seen = earlier_batches(spark, f"{run}/fingerprints", fp, epoch)
-        earlier = (fp.alias("n").join(seen.alias("o"), ["file_name", "lines", "_h1", "_h2"], "inner")
-                   .where(F.col("o.received_at") < F.col("n.received_at"))
-                   .select("file_name", F.col("n.received_at").alias("received_at")).distinct()
-                   .withColumn("_seen", F.lit(True)))
-        audit = D.delivery_summary(batch, schema, spec, f"{run}/staged/{epoch}-{uuid.uuid4().hex[:8]}")
-        audit = (audit.join(earlier, D.DELIVERY, "left")
-                 .withColumn("repeat", F.col("repeat") | F.coalesce(F.col("_seen"), F.lit(False)))
-                 .drop("_seen"))
-        write_batch(audit, f"{run}/audit", epoch)
-        write_batch(fp, f"{run}/fingerprints", epoch)
+    def process(lines: DataFrame, epoch: int) -> None:
+        parsed = D.staged_lines(lines, schema, spec, f"{run}/staged/{epoch}-{uuid.uuid4().hex[:8]}")
+        audit = D.delivery_summary(lines, parsed).drop("lines", "repeat")
+        write_batch(audit.join(D.delivery_fingerprints(lines), D.DELIVERY, "inner"), f"{run}/deliveries", epoch)
 
-    run_available(table_stream(spark, data_dir, T.FILES).writeStream.foreachBatch(each_batch),
-                  f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/audit").drop("epoch")
+    run_by_delivery(spark, data_dir, run, process)
+    # Repeats are told over all deliveries, since the earlier one may arrive later.
+    return D.mark_repeats(spark.read.parquet(f"{run}/deliveries")).select(
+        *D.DELIVERY, "lines", "data_lines", "valid", "rejected", "trailer_count", "trailer_ok", "repeat")
 
 
 def stream_score_statements(spark: SparkSession, data_dir: str, family: str = "LogisticRegression",
                             k: int = 2, work_dir: str | None = None) -> DataFrame:
     """Re-score every customer a micro-batch touches, with the saved feature model and classifier.
 
+    Raises FileNotFoundError when either was not saved for these tables; nothing is trained here.
+
     The statement store keeps each customer's full history, so a score always reflects all
     statements seen so far; scores are upserted per customer.
     """
     from panelml.plans import training as TR
     from panelml.sources.versioned import read_current
     spec = T.load_spec(spark, data_dir)
-    ft = TR.feature_tables(spark, data_dir)
-    TR.tune_families(spark, ft, data_dir, [family], k)
+    ft = TR.saved_feature_tables(spark, data_dir)
     mdir = TR.model_dir_for(spark, data_dir, k)
+    TR.require_saved(spark, ft.model_path, mdir, [family])
     run = work_dir or new_run_path(spark, "stream-score")
     store = StatementStore(spark, f"{run}/statements", spec)
 

@@ -41,8 +41,9 @@ def test_valid_rows_and_rejects(spark, tmp_path):
 
 
 def test_delivery_summary(spark, tmp_path):
-    rows = {(r.file_name, r.received_at): r for r in
-            D.delivery_summary(_files(spark), SCHEMA, SPEC, str(tmp_path / uuid.uuid4().hex)).collect()}
+    files = _files(spark)
+    parsed = D.staged_lines(files, SCHEMA, SPEC, str(tmp_path / uuid.uuid4().hex))
+    rows = {(r.file_name, r.received_at): r for r in D.delivery_summary(files, parsed).collect()}
     first, again, other = rows[("f1", T1)], rows[("f1", T2)], rows[("f2", T3)]
     assert (first.lines, first.data_lines, first.valid, first.rejected) == (9, 6, 2, 4)
     assert first.trailer_count == 6 and first.trailer_ok and not first.repeat

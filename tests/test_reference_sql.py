@@ -18,6 +18,8 @@ CASES = [
     (scores.prediction_matrix, scores.PREDICTION_MATRIX_SQL),
     (scores.majority_vote, scores.MAJORITY_VOTE_SQL),
     (scores.calibration_table, scores.CALIBRATION_TABLE_SQL),
+    (scores.gains_table, scores.GAINS_TABLE_SQL),
+    (scores.auc_differences, scores.AUC_DIFFERENCES_SQL),
     (panel.filter_class, panel.FILTER_CLASS_SQL),
     (panel.statement_count_histogram, panel.STATEMENT_COUNT_HISTOGRAM_SQL),
     (panel.monthly_statement_counts, panel.MONTHLY_STATEMENT_COUNTS_SQL),
