@@ -1,10 +1,10 @@
 """Finding licence notices in texts and naming their families.
 
-Paragraphs (lines) that could be notices are classified by a logistic regression over word n-grams.
-It is trained on notices of each family with words left out, and on a bounded sample of ordinary
-lines as the unknown class. A prediction counts if its probability reaches a limit that is learnt
-from lines kept back from training, and if the paragraph shares enough n-grams with a notice of the
-family.
+Paragraphs (lines) that speak of licences, or share enough word n-grams with a known notice, are
+classified by a logistic regression over these n-grams. It is trained on notices of each family with
+words left out, and on a bounded sample of those paragraphs that resemble no notice as the unknown
+class. A prediction counts if its probability reaches a limit that is learnt from such paragraphs
+kept back from training, and if the paragraph shares enough n-grams with a notice of the family.
 """
 
 from __future__ import annotations
@@ -19,20 +19,21 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelml.llm.staging import read_documents
+from panelml.llm.staging import read_documents, staged
 
 UNKNOWN = "unknown"
 SAMPLE_LINES = 1500
 LEAST_SHARED = 0.5
+MOST_PASSED = 0.01  # of the paragraphs that resemble no notice
 
 #: Short notices by family.
 NOTICES = {
     "Apache-2.0": ("licensed under the apache license version 2.0", "apache license version 2.0 january 2004"),
     "MIT": ("released under the mit license", "licensed under the mit license", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     "BSD": ("licensed under the bsd license", "redistribution and use in source and binary forms with or without modification are permitted"),
-    "GPL": ("licensed under the gnu general public license version 3", "released under the gpl license", "gnu general public license as published by the free software foundation"),
-    "LGPL": ("licensed under the gnu lesser general public license", "released under the lgpl license"),
-    "AGPL": ("licensed under the gnu affero general public license", "released under the agpl license"),
+    "GPL": ("licensed under the gnu general public license version 3", "released under the gpl license", "gnu general public license as published by the free software foundation", "distributed under the gnu gpl v3"),
+    "LGPL": ("licensed under the gnu lesser general public license", "released under the lgpl license", "distributed under the gnu lgpl v3"),
+    "AGPL": ("licensed under the gnu affero general public license", "released under the agpl license", "distributed under the gnu agpl v3"),
     "MPL": ("subject to the terms of the mozilla public license version 2.0", "licensed under the mozilla public license"),
     "CC-BY": ("licensed under cc by 4.0", "licensed under a creative commons attribution 4.0 international license"),
     "CC-BY-SA": ("licensed under cc by-sa 4.0", "licensed under a creative commons attribution sharealike license"),
@@ -40,8 +41,10 @@ NOTICES = {
     "CC0": ("released under cc0 1.0 universal public domain dedication", "dedicated to the public domain under cc0"),
     "Proprietary": ("all rights reserved no part may be reproduced without written permission", "copyright all rights reserved"),
 }
-#: Every notice holds one of these, so other texts need no closer look.
+#: Texts with one of these speak of a licence, be it of a known family or not.
 CUES = ("licen", "copyright", "all rights reserved", "permission is hereby", "redistribution and use", "public domain", "cc0")
+#: Words that most texts hold.
+COMMON = frozenset("a all and any are as be by free in is may no of or part person the this to under version with without".split())
 
 
 def _has_cue(low: str) -> Column:
@@ -56,6 +59,34 @@ def _grams(line: str) -> tuple[Column, Column]:
     return words, F.array_distinct(F.concat("_w", pairs, triples))
 
 
+def _grams_of(words: list[str]) -> set[str]:
+    """The same n-grams as those of ``_grams``."""
+    return {" ".join(words[k : k + n]) for n in (1, 2, 3) for k in range(len(words) - n + 1)}
+
+
+def _telling_words() -> list[str]:
+    """Words of which every line that shares enough n-grams with a notice holds at least one."""
+    telling = set()
+    for notice in (t for texts in NOTICES.values() for t in texts):
+        words = notice.split()
+        grams = _grams_of(words)
+        left = {g: set(g.split()) for g in grams}
+        for word in sorted(set(words), key=lambda w: (w in COMMON, w not in telling, -len(w), w)):
+            if len(left) < LEAST_SHARED * len(grams):
+                break
+            telling.add(word)
+            left = {g: held for g, held in left.items() if word not in held}
+    return sorted(telling)
+
+
+def _likeness() -> tuple[Column, Column]:
+    """The n-grams of a line that notices hold (``_known``), and the largest share of a notice among them."""
+    notices = [sorted(_grams_of(t.split())) for texts in NOTICES.values() for t in texts]
+    known = F.array_intersect("grams", F.lit(sorted(set().union(*notices))))
+    shares = F.transform(F.array(*map(F.lit, notices)), lambda n: F.size(F.array_intersect(n, F.col("_known"))) / F.size(n))
+    return known, F.array_max(shares)
+
+
 def _with_grams(lines: DataFrame) -> DataFrame:
     words, grams = _grams("low")
     return lines.withColumn("_w", words).withColumn("grams", grams).drop("_w")
@@ -86,7 +117,10 @@ class LicenseClassifier:
 
 
 def fit_license_classifier(ordinary: DataFrame, sample_lines: int = SAMPLE_LINES) -> LicenseClassifier:
-    """Trains on notices, and on up to ``sample_lines`` rows of ``ordinary`` (low) without a cue."""
+    """Trains on notices, and on up to ``sample_lines`` rows of ``ordinary`` (low), which resemble none.
+
+    The limit lets at most ``MOST_PASSED`` of the rows kept back from training pass for a notice.
+    """
     spark = ordinary.sparkSession
     families = [*NOTICES, UNKNOWN]
     label = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
@@ -106,8 +140,9 @@ def fit_license_classifier(ordinary: DataFrame, sample_lines: int = SAMPLE_LINES
     )
     model = Pipeline(stages=[counter, regression]).fit(rows.where("not kept_back"))
     found = LicenseClassifier(model, families, 0.5)
-    wrong = found.predict(rows.where(F.col("kept_back") & (F.col("family") == UNKNOWN)).drop("family")).where(F.col("family") != UNKNOWN)
-    highest = wrong.agg(F.max("probability")).first()[0]
+    rated = found.predict(rows.where(F.col("kept_back") & (F.col("family") == UNKNOWN)).drop("family"))
+    wrong = F.when(F.col("family") != UNKNOWN, F.col("probability")).otherwise(0.0)
+    highest = rated.agg(F.percentile(wrong, 1 - MOST_PASSED)).first()[0]
     rows.unpersist()
     found.limit = max(0.5, highest or 0.0)
     return found
@@ -121,16 +156,16 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     that names a licence of no known family has the family ``unknown``. Texts that are null or empty
     have none. Repeated rows give repeated results. Other columns are ignored.
     """
-    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn("low", F.lower("text"))
+    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "paragraph")).withColumn("low", F.lower("paragraph"))
-    ordinary = lines.where(~_has_cue("low") & (F.length("low") > 0)).select("low")
-    classifier = fit_license_classifier(ordinary)
-    named = (
-        docs.where(_has_cue("low"))
-        .select("id", F.posexplode(F.split("text", "\n")).alias("at", "paragraph"))
-        .withColumn("low", F.lower("paragraph"))
-        .where(_has_cue("low"))
-    )
+    words, _ = _grams("low")
+    # Only these lines can be notices, so the n-grams of others aren't built.
+    near = lines.where(_has_cue("low") | F.arrays_overlap(words, F.lit(_telling_words())))
+    known, likeness = _likeness()
+    # Exploding keeps the optimizer from building the n-grams again for every notice.
+    near = _with_grams(near).select("id", "at", "paragraph", "low", F.explode(F.array(known)).alias("_known")).withColumn("likeness", likeness)
+    named = staged(near.where(_has_cue("low") | (F.col("likeness") >= LEAST_SHARED)).drop("_known"), "licence-lines")
+    classifier = fit_license_classifier(named.where(F.col("likeness") < LEAST_SHARED / 2).select("low"))
     known = _with_grams(_notices(docs.sparkSession)).groupBy(F.col("family").alias("of")).agg(F.collect_list("grams").alias("notices"))
     found = classifier.predict(_with_grams(named)).join(F.broadcast(known), F.col("family") == F.col("of"), "left")
     shares = F.transform("notices", lambda n: F.size(F.array_intersect(n, F.col("grams"))) / F.size(n))

@@ -56,6 +56,14 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.line_no, r.family) for r in found} == {(100, 2, "MIT"), (101, 1, "Apache-2.0"), (102, 1, "unknown")}
 
 
+def test_license_notices_without_the_word(spark):
+    named = [(1, "Text available under CC BY-SA 4.0"), (2, "Distributed under the GNU GPL v3"), (3, "She was under the free bridge by 4.0")]
+    plain = [(10 + k, f"{corpus.words(k, 5)} needs a driving license {corpus.words(k + 100, 5)}") for k in range(60)]
+    found = find_licenses(spark.createDataFrame([*named, *plain], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.family) for r in found if r.doc_id < 10} == {(1, "CC-BY-SA"), (2, "GPL")}
+    assert {r.family for r in found if r.doc_id >= 10} == {"unknown"}
+
+
 def test_main_text_of_pages():
     page = "<title>t</title><nav><a>menu</a></nav><article><h1>Head &amp; line</h1><p>One<b>two</b><br>three<p>four</article><footer>f"
     assert main_texts([page, "", "<p>no article"]) == ["Head & line\n\nOnetwo three\n\nfour", "", "no article"]
