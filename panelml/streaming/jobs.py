@@ -14,6 +14,8 @@ again replaces what it wrote before, so no row is lost or repeated.
 * ``stream_ingest_statement_files``, ``stream_merge_deliveries``, ``stream_delivery_audit``: lines
   are held until their delivery is complete, so a delivery may span micro-batches; a delivery
   whose content fingerprint was already ingested adds nothing.
+* ``stream_score_statements``: new rows of the statement table, then delivered lines, where the
+  latest delivered row of a statement takes the place of earlier ones.
 * ``stream_watermarked_statement_counts``: a windowed count with a watermark on the
   statement date; rows later than the watermark are dropped by design. Open weeks are reported too.
 """
@@ -143,14 +145,16 @@ class StatementStore:
         return self.spark.read.parquet(self.root)
 
 
-def _upsert(spark: SparkSession, root: str, rows: DataFrame, keys: list[str]) -> None:
-    """Replace the rows of ``keys`` present in ``rows`` by writing a new version of the table."""
+def _upsert(spark: SparkSession, root: str, rows: DataFrame, keys: list[str],
+            replaced: DataFrame | None = None) -> None:
+    """Write a new version of the table with ``rows`` in place of those with the keys of ``replaced``,
+    by default the keys of ``rows``."""
     from panelml.sources.versioned import current_version, read_current, write_version
     if current_version(spark, root) is None:
         write_version(spark, rows, root)
         return
     old = read_current(spark, root)
-    kept = old.join(rows.select(*keys).distinct(), keys, "left_anti")
+    kept = old.join((rows if replaced is None else replaced).select(*keys).distinct(), keys, "left_anti")
     write_version(spark, kept.unionByName(rows), root)
 
 
@@ -277,31 +281,65 @@ def stream_delivery_audit(spark: SparkSession, data_dir: str, work_dir: str | No
         *D.DELIVERY, "lines", "data_lines", "valid", "rejected", "trailer_count", "trailer_ok", "repeat")
 
 
+def corrected_history(base: DataFrame, delivered: DataFrame, changed: DataFrame,
+                      spec: PanelSpec) -> tuple[DataFrame, DataFrame]:
+    """The entities that hold or held the ``changed`` row ids, and all their current statements.
+
+    A correction can move a statement to another entity, so both are among them.
+    """
+    from panelml.plans.delivery import merge_statements
+    keys = [spec.entity, spec.row_id]
+    owners = base.select(*keys).unionByName(delivered.select(*keys))
+    touched = owners.join(changed, spec.row_id, "left_semi").select(spec.entity).distinct()
+    ids = owners.join(touched, spec.entity, "left_semi").select(spec.row_id).distinct()
+    latest = merge_statements(base.join(ids, spec.row_id, "left_semi").select(*base.columns),
+                              delivered.join(ids, spec.row_id, "left_semi"), spec)
+    return touched, latest.join(touched, spec.entity, "left_semi")
+
+
 def stream_score_statements(spark: SparkSession, data_dir: str, family: str = "LogisticRegression",
                             k: int = 2, work_dir: str | None = None) -> DataFrame:
     """Re-score every customer a micro-batch touches, with the saved feature model and classifier.
 
     Raises FileNotFoundError when either was not saved for these tables; nothing is trained here.
 
-    The statement store keeps each customer's full history, so a score always reflects all
-    statements seen so far; scores are upserted per customer.
+    The existing statements come first, then the delivered ones, whose corrections replace earlier
+    rows. A score always reflects all statements seen so far; scores are upserted per customer.
+    ``scored_from`` names the table whose micro-batch ``scored_epoch`` gave the score.
     """
     from panelml.plans import training as TR
     from panelml.sources.versioned import read_current
     spec = T.load_spec(spark, data_dir)
+    schema = T.read_table(spark, data_dir, T.STATEMENTS).select(*spec.statement_columns).schema
     ft = TR.saved_feature_tables(spark, data_dir)
     mdir = TR.model_dir_for(spark, data_dir, k)
     TR.require_saved(spark, ft.model_path, mdir, [family])
     run = work_dir or new_run_path(spark, "stream-score")
     store = StatementStore(spark, f"{run}/statements", spec)
+    none = spark.createDataFrame([], StructType([*T.read_table(spark, data_dir, T.FILES)
+                                                 .select("file_name", "line_no", "received_at").schema, *schema]))
 
-    def each_batch(batch: DataFrame, epoch: int) -> None:
-        touched = store.add(batch)
-        history = store.read().join(touched, spec.entity, "left_semi")
+    def rescore(changed: DataFrame, source: str, epoch: int) -> None:
+        delivered = earlier_batches(spark, f"{run}/delivered", none, AT_END + 1)
+        touched, history = corrected_history(store.read(), delivered, changed.select(spec.row_id).distinct(), spec)
         roll = entity_rollup(history, spec, dedupe=False)
-        scored = TR.score_rollups(spark, roll, spec, ft.model_path, mdir, family)
-        _upsert(spark, f"{run}/scores", scored.withColumn("scored_epoch", F.lit(epoch)), [spec.entity])
+        scored = (TR.score_rollups(spark, roll, spec, ft.model_path, mdir, family)
+                  .withColumns({"scored_from": F.lit(source), "scored_epoch": F.lit(epoch).cast("long")}))
+        _upsert(spark, f"{run}/scores", scored, [spec.entity], touched)
+
+    def each_batch(batch: DataFrame, epoch: int) -> None:
+        store.add(batch)
+        rescore(batch, T.STATEMENTS, epoch)
+
+    def process(lines: DataFrame, epoch: int) -> None:
+        fresh = _fresh_deliveries(spark, lines, f"{run}/deliveries", epoch)
+        lines = lines.join(fresh.select(*D.DELIVERY), D.DELIVERY, "left_semi")
+        valid, _ = D.ingest(lines, schema, spec, f"{run}/staged/{epoch}-{uuid.uuid4().hex[:8]}")
+        write_batch(valid, f"{run}/delivered", epoch)
+        rescore(valid, T.FILES, epoch)
+        write_batch(fresh, f"{run}/deliveries", epoch)
 
     stream = table_stream(spark, data_dir, T.STATEMENTS).select(*spec.statement_columns)
-    run_available(stream.writeStream.foreachBatch(each_batch), f"{run}/checkpoint")
+    run_available(stream.writeStream.foreachBatch(each_batch), f"{run}/checkpoint-statements")
+    run_by_delivery(spark, data_dir, run, process)
     return read_current(spark, f"{run}/scores")
