@@ -4,7 +4,8 @@ Pages of one host are parsed to trees and aligned by simple tree matching: two n
 tag and class do, and their children match in order, as many as possible. Nodes whose text is the
 same on nearly all pages are the host's template; the others are slots. The main text is what the
 slots hold, without those that markup names as menus, notices, forms and the like. Where a page has
-an article element, only slots in it count.
+an article element, only slots in it count. Text that nearly all pages repeat somewhere below the
+same node is template too, as it moves when paragraphs before it come and go.
 
 Large hosts are cut into parts of bounded size, each of which induces its own wrapper from all of
 its pages.
@@ -46,13 +47,13 @@ CLOSED_BY_SAME = {"li": {"ul", "ol", "menu"}, "td": {"tr"}, "th": {"tr"}, "tr":
 class Node:
     """An element that holds blocks of text. ``key`` is what has to agree for two nodes to match."""
 
-    __slots__ = ("tag", "key", "children", "texts", "around", "article", "slot")
+    __slots__ = ("tag", "key", "children", "texts", "around", "article", "slot", "above")
 
     def __init__(self, tag: str, name: str, around: bool, article: bool):
         self.tag, self.key, self.around, self.article = tag, f"{tag}.{name}", around, article
         self.children: list[Node] = []
         self.texts: list[str] = []
-        self.slot = -1
+        self.slot = self.above = -1  # slots of the node and of the one that holds it
 
 
 class Page(HTMLParser):
@@ -167,6 +168,8 @@ class Wrapper:
 
     def __init__(self, pages: list[Page]):
         self.texts: dict[int, Counter] = defaultdict(Counter)
+        self.below: dict[int, Counter] = defaultdict(Counter)
+        self.pages: Counter = Counter()
         if not pages:
             return
         frame, slots = max(pages, key=lambda p: len(p.blocks)).root, 0
@@ -180,23 +183,36 @@ class Wrapper:
                 theirs.slot = ours.slot
                 if theirs.texts:
                     self.texts[ours.slot]["\n".join(theirs.texts)] += 1
-
-    def template(self) -> set[int]:
+                for child in theirs.children:
+                    child.above = ours.slot
+                if held := {(c.key, "\n".join(c.texts)) for c in theirs.children if c.texts}:
+                    self.below[ours.slot].update(held)
+                    self.pages[ours.slot] += 1
+        self.constant = self._template()
+        self.repeated = {
+            (slot, *held) for slot, n in self.pages.items() if n >= FEWEST_PAGES for held, k in self.below[slot].items() if k >= SHARE_CONSTANT * n
+        }
+
+    def _template(self) -> set[int]:
         """Slots whose text is the same on nearly all pages that have it."""
         sums = {slot: (sum(c.values()), max(c.values())) for slot, c in self.texts.items()}
         return {slot for slot, (n, most) in sums.items() if n >= FEWEST_PAGES and most >= SHARE_CONSTANT * n}
 
+    def is_template(self, node: Node) -> bool:
+        return node.slot in self.constant or (node.above, node.key, "\n".join(node.texts)) in self.repeated
+
 
 def main_texts(htmls: list[str]) -> list[str]:
     """The main text of each page of one host."""
-    pages = [Page(html) for html in htmls]
-    constant = Wrapper(pages).template()
-    out = []
-    for page in pages:
+    # Copies of a page say nothing about what different pages share.
+    pages = {html: Page(html) for html in dict.fromkeys(htmls)}
+    wrapper = Wrapper(list(pages.values()))
+    out = {}
+    for html, page in pages.items():
         whole = any(node.article for node, _ in page.blocks)
-        kept = [t for node, t in page.blocks if not node.around and (node.article if whole else node.slot not in constant)]
-        out.append("\n\n".join(kept))
-    return out
+        kept = [t for node, t in page.blocks if not node.around and (node.article or not whole) and not wrapper.is_template(node)]
+        out[html] = "\n\n".join(kept)
+    return [out[html] for html in htmls]
 
 
 def _extract(table: pa.Table) -> pa.Table:

@@ -71,6 +71,13 @@ def test_main_text_of_pages():
     assert main_texts(host) == [f"Story {k}" for k in range(8)]
 
 
+def test_text_that_all_articles_repeat_is_template():
+    made = [[f"Story {k} part {j}" for j in range(1 + k % 4)] for k in range(8)]
+    host = [f"<article><div>Try our app</div>{''.join(f'<p>{t}</p>' for t in texts)}<p>Written by our team</p></article>" for texts in made]
+    assert main_texts(host) == ["\n\n".join(texts) for texts in made]
+    assert main_texts(host[:1] * 9) == [f"Try our app\n\n{made[0][0]}\n\nWritten by our team"] * 9
+
+
 def test_targets_and_mix(spark, docs):
     sizes = spark.createDataFrame([("a", 10), ("b", 500), ("c", 490), (None, 0)], "source string, source_size long")
     targets = {r.source: r.target for r in source_targets(sizes).collect()}
