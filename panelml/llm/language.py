@@ -20,6 +20,8 @@ from panelml.llm.words import mix, text_slices
 
 ORDER = 5
 TEXTS_PER_LANGUAGE = 2000
+FEWEST_TEXTS = 20
+SHARE_USUAL = 0.95
 UNKNOWN = "und"
 
 _BITS = 12
@@ -97,7 +99,7 @@ class LanguageModels:
     def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]]):
         self.languages = sorted(counts)
         self.usual = np.zeros(len(self.languages))
-        self.heat, self.slack = 1.0, np.inf
+        self.heat, self.slack = 1.0, np.full(len(self.languages), np.inf)
         n_symbols = len(np.unique(np.concatenate([_suffix(g, 1) for g, _ in counts.values()]))) + 1
         self.floor = np.log(1 / n_symbols)
         self.tables: list[HashTable] = []
@@ -160,8 +162,8 @@ class LanguageModels:
     def calibrate(self, entropies: np.ndarray, counts: np.ndarray, language: np.ndarray) -> None:
         """Learns from labelled texts how sure a margin is, and how high a usual entropy may be.
 
-        The limit is a quarter above the highest excess of any labelled text, so it turns down only
-        texts that are less like their language than all of these.
+        Each language's limit is twice the excess that 95% of its texts stay below, so single texts
+        with a wrong label don't lift it. Languages with few texts take the limit of all texts.
         """
         some = counts > 0
         entropies, counts, language = entropies[some], counts[some], language[some]
@@ -173,8 +175,10 @@ class LanguageModels:
         heats = 2.0 ** np.arange(0, 12)
         losses = [-np.log(np.maximum(self._shares(entropies, counts, h)[np.arange(len(own)), language], 1e-9)).mean() for h in heats]
         self.heat = float(heats[int(np.argmin(losses))])
-        best = entropies.argmin(axis=1)
-        self.slack = max(0.25, 1.25 * float(self._excess(entropies, counts, best).max()))
+        excess = self._excess(entropies, counts, language)
+        for k in range(len(self.languages)):
+            own = excess[language == k] if (language == k).sum() >= FEWEST_TEXTS else excess
+            self.slack[k] = max(0.25, 2 * float(np.quantile(own, SHARE_USUAL, method="lower")))
 
     def _shares(self, entropies: np.ndarray, counts: np.ndarray, heat: float) -> np.ndarray:
         odds = np.exp((entropies.min(axis=1, keepdims=True) - entropies) * counts[:, None] / heat)
@@ -191,7 +195,7 @@ class LanguageModels:
         best = entropies.argmin(axis=1)
         score = self._shares(entropies, counts, self.heat).max(axis=1)
         none = counts == 0
-        accepted = ~none & (self._excess(entropies, counts, best) <= self.slack)
+        accepted = ~none & (self._excess(entropies, counts, best) <= self.slack[best])
         return np.where(none, -1, best), np.where(none, 0.0, score), accepted
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 sys.path.insert(0, str(Path(__file__).parent))
 import corpus
@@ -35,6 +36,18 @@ def test_languages_on_held_out_texts(spark):
     assert drop_unknown_languages(rows.where("doc_id < 1000")).count() == len(test)
 
 
+def test_one_wrong_label_lets_no_unknown_language_pass(spark):
+    letters = {"aa": "aeioubcd", "bb": "xyzwäöük"}
+    made = [(1000 * j + k, corpus.words(1000 * j + k, 60, v), name) for j, (name, v) in enumerate(letters.items()) for k in range(200)]
+    # The wrong label is made up for the test; its id is one of those that calibrate the limits.
+    wrong = spark.range(5000, 5100).where(F.pmod(F.xxhash64("id", F.lit("calibration")), F.lit(5)) == 0).first().id
+    models = fit_language_models(spark.createDataFrame([*made, (wrong, corpus.words(1, 60, "абвгдежз"), "aa")], "id long, text string, lang string"))
+    clean = [(k, corpus.words(9000 + k, 60, v)) for k in range(40) for v in letters.values()]
+    strange = [(100 + k, corpus.words(k, 60, v)) for k in range(20) for v in ("абвгдежз", "αβγδεζηθ", "abcdefghijklmnopqrstuvwxyz")]
+    found = identify_languages(spark.createDataFrame([*clean, *strange], "doc_id long, text string"), models).collect()
+    assert all(r.accepted == (r.doc_id < 100) for r in found)
+
+
 def test_personal_data():
     # All addresses, numbers and secrets here are made up for the test.
     text = "x@ a.b@c.example, 10.0.0.256 10.0.0.255 4111 1111 1111 1111 +1 (212) 555-0100 " + "a" * 30_000
