@@ -20,7 +20,15 @@ MOST_REPEATED = 30
 LEAST_KEPT = 50
 
 SYMBOLS = r"[#*$%&<>]{2,}|!!"
-BARS = r" [|»›·] "
+BARS = r" [|»›·>] "
+
+#: A menu entry: up to four words from a capital letter (or one without case), or up to two others; no digits, marks or bullets.
+ENTRY = r"(?:[\p{Lu}\p{Lt}\p{Lo}][\p{L}\p{M}&'’-]*(?: [\p{L}\p{M}&'’-]+){0,3}|\p{Ll}[\p{L}\p{M}'’-]*(?: [\p{L}\p{M}'’-]+)?)"
+CAPITAL = r"(?:\p{Lu}[\p{L}\p{M}&'’-]*|&)"
+MENU_LINE = rf"^\s*+(?:{ENTRY}|{CAPITAL}(?:\s+{CAPITAL})*+)\s*+$"
+#: Entries between wide gaps, or so many capitalised words that they are no heading.
+MENU_ROW = rf"^\s*+(?:{ENTRY}(?:(?: {{2,}}|\t+){ENTRY}){{3,}}|{CAPITAL}(?:\s+{CAPITAL}){{11,}}+)\s*+$"
+MENU_LINES = 5
 
 #: Phrases of cookie notices, footers and web forms, in lower case.
 BOILERPLATE = (
@@ -44,7 +52,8 @@ def line_fails(line: Column, suspect: Column) -> Column:
 
     - Punctuation: a third of its words or more carry symbols such as ``#`` or ``$``, or double
       exclamation marks; or it has 40 words or more without any sentence punctuation.
-    - Navigation: bars or angle quotes stand between most of its words.
+    - Navigation: bars or angle quotes stand between most of its words, or it is a row of menu entries
+      between wide gaps, or of 12 or more capitalised words without any punctuation.
     - Boilerplate: it has fewer than 30 words and holds a phrase of ``BOILERPLATE``.
     """
     words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
@@ -55,10 +64,22 @@ def line_fails(line: Column, suspect: Column) -> Column:
         may(0) & (symbols > 0) & (symbols * 3 >= words)
         | may(1) & (bars * 3 >= F.greatest(words, F.lit(6)))
         | may(2) & (words < 30) & F.lower(line).rlike("|".join(BOILERPLATE))
-        | ~line.rlike(r"[.,;:!?。]") & (words >= 40)
+        | ~line.rlike(r"[.,;:!?。]") & ((words >= 40) | line.rlike(MENU_ROW))
     )
 
 
+def menu_marks(lines: str) -> Column:
+    """For each line ``x`` if it is in a run of menu entries, each on a line of its own.
+
+    Five such lines or more make a menu. Headings stand between other lines, list items have bullets,
+    numbers or a line with a colon before them, and lines of verse are longer or end with a mark.
+    """
+    kind = F.transform(lines, lambda x: F.when(x.rlike(MENU_LINE), "m").when(x.rlike(r"[:：]\s*$"), "c").otherwise("t"))
+    # A run starts where no entry and no colon stands before; \G goes on from one entry to the next.
+    run = rf"(?:(?!^)\G|(?<![cm])(?=m{{{MENU_LINES}}}))m"
+    return F.split(F.regexp_replace(F.array_join(kind, ""), run, "x"), "")
+
+
 def suspects(text: str) -> Column:
     """Which rules a line of the text can break, as bits, so that most texts skip most of the work."""
     phrases = reduce(or_, [F.col("_low").contains(p) for p in BOILERPLATE])
@@ -99,7 +120,7 @@ def clean_lines(docs: DataFrame, text_column: str = "text") -> DataFrame:
     text = F.coalesce(F.col("_text"), F.lit(""))
     out = docs.withColumn("_text", F.col(text_column)).select(*own, text.alias("_text"))
     out = out.withColumns({"_words": _split_words("_text"), "_lines": F.filter(F.split("_text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))})
-    out = out.withColumn("_low", F.lower("_text")).withColumn("_suspect", suspects("_text"))
+    out = out.withColumn("_low", F.lower("_text")).withColumn("_suspect", suspects("_text")).withColumn("_menu", menu_marks("_lines"))
     for name, column in _repeated_words("_eights", "_words"):
         out = out.withColumn(name, column)
     out = out.withColumns({
@@ -107,7 +128,7 @@ def clean_lines(docs: DataFrame, text_column: str = "text") -> DataFrame:
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_symbols": _count(F.col("_text"), r"[#*$%&|<>]+").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "clean_text": F.array_join(F.filter("_lines", lambda x: ~line_fails(x, F.col("_suspect"))), "\n"),
+        "clean_text": F.array_join(F.zip_with("_lines", "_menu", lambda x, m: F.when((m != "x") & ~line_fails(x, F.col("_suspect")), x)), "\n"),
     })
     out = out.withColumn("n_clean_words", F.regexp_count("clean_text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long"))
     out = out.withColumn("base_failed", (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))

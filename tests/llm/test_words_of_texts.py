@@ -77,6 +77,22 @@ def test_quality_measures_and_verdict(spark, docs):
     assert [r.kept for r in clean_lines(made).orderBy("doc_id").collect()] == [True, False]
 
 
+def test_menus_go_and_headings_lists_and_verse_stay(spark):
+    entries = "Home News Sport Weather Business Culture Travel Opinion Podcasts Newsletters Jobs Dating Crosswords Recipes Shop Archive About Contact Login Help Imprint".split()
+    prose = "A plain sentence of several words stands here, and it ends well."
+    menus = ["\n".join(entries), " ".join(entries), "  ".join(entries), " > ".join(entries), "\n\n".join(f"{a} and {b}" for a, b in zip(entries, entries[1:]))]
+    texts = [
+        "\n".join(f"{head}\n{prose}" for head in entries[:6]),
+        "\n".join(["You need:", *entries]),
+        "\n".join(f"- {e}" for e in entries),
+        "The rain came down on the empty square\nand nobody was there to see it fall\nwhile all the lamps went out across the town\nand left the river talking to the wall\nuntil the morning found it in the square",
+        "so much of it\nrests on a red cart\nwet with the rain\nbeside the white hens\nso much of it all\nrests on the old cart",
+    ]
+    rows = clean_lines(spark.createDataFrame(list(enumerate([*menus, *texts])), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.n_clean_words for r in rows[: len(menus)]] == [0] * len(menus) and not any(r.kept for r in rows[: len(menus)])
+    assert [r.clean_text for r in rows[len(menus) :]] == texts
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert near_duplicates(none).count() == remove_repeated_passages(none).count() == clean_lines(none).count() == 0
