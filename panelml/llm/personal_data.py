@@ -4,7 +4,7 @@ The patterns find e-mail addresses, IPv4 addresses, card numbers and phone numbe
 The random field scores whole candidate spans, so a feature can look at all of a span, and chooses
 boundaries and kinds together by dynamic programming over spans of bounded length. It reads the
 text around digits and at signs that no pattern explains, and adds what it finds: secrets, and
-numbers and addresses of other forms. It is trained on made-up sentences.
+numbers and addresses of other forms. It is trained on made-up sentences and lists of numbers.
 """
 
 from __future__ import annotations
@@ -77,7 +77,7 @@ CUES = {
 _DIGIT_STEPS = (1, 4, 7, 10, 13, 20)
 FEATURES = [
     "always", *(f"digits:{k}" for k in range(7)), "number only", "mixed word", "long hex", "long word", "at sign", "domain",
-    "three dots", "plus first", "open edge", "cut word", "one token", "many tokens", "assigned", *(f"cue:{k}" for k in CUES),
+    "three dots", "plus first", "open edge", "cut word", "one token", "many tokens", "assigned", "half bracket", *(f"cue:{k}" for k in CUES),
 ]
 _AT = {name: k for k, name in enumerate(FEATURES)}
 
@@ -106,6 +106,7 @@ def span_features(text: str, tokens: list[tuple[int, int]], i: int, j: int) -> l
         "cut word": start > 0 and glued(span[0], text[start - 1]) or end + 1 < len(text) and glued(span[-1], text[end]) and text[end + 1].isalnum(),
         "one token": i == j,
         "many tokens": j - i >= 4,
+        "half bracket": span.count("(") != span.count(")"),
         "assigned": before.rstrip(" \"'").endswith(("=", ":")),
     } | {f"cue:{k}": bool(v & words) for k, v in CUES.items()}
     return [_AT[k] for k, v in held.items() if v]
@@ -175,19 +176,28 @@ class SpanField:
         self.steps += rate * (steps - 0.002 * self.steps)
 
     def find(self, text: str, low: int, high: int) -> list[Span]:
-        """The most probable spans between two places of the text."""
+        """The most probable spans between two places of the text.
+
+        Only the best start of each span is kept, so long lists of numbers need no cuts.
+        """
         tokens = [m.span() for m in _TOKEN.finditer(text, low, high)]
-        _, scores = self._scores(text, tokens)
-        best = self._forward(len(tokens), scores, np.max)
+        best = np.full((len(tokens) + 1, len(KINDS) + 1), -np.inf)
+        best[0, 0] = 0
+        starts = np.zeros((len(tokens) + 1, len(KINDS)), dtype=np.int64)
+        for end in range(1, len(tokens) + 1):
+            best[end, 0] = (best[end - 1] + self.steps[:, 0]).max()
+            begins = [i for i in range(max(0, end - LONGEST), end) if _CUE.search(text, tokens[i][0], tokens[end - 1][1])]
+            if begins:
+                scores = np.array([self.weights[:, span_features(text, tokens, i, end - 1)].sum(axis=1) for i in begins])
+                ways = (best[begins][:, :, None] + self.steps[:, 1:]).max(axis=1) + scores
+                best[end, 1:] = ways.max(axis=0)
+                starts[end] = np.array(begins)[ways.argmax(axis=0)]
         out, end = [], len(tokens)
         label = int(best[end].argmax())
         while end > 0:
+            start = int(starts[end, label - 1]) if label else end - 1
             if label:
-                ways = [(float((best[i] + self.steps[:, label]).max() + scores[i, end - 1][label - 1]), -i) for i in range(max(0, end - LONGEST), end) if (i, end - 1) in scores]
-                start = -max(ways)[1]
                 out.append((KINDS[label - 1], tokens[start][0], tokens[end - 1][1]))
-            else:
-                start = end - 1
             label = int((best[start] + self.steps[:, label]).argmax())
             end = start
         return out[::-1]
@@ -217,10 +227,32 @@ def training_sentences(n: int, seed: int = 3) -> Iterator[tuple[str, list[Span]]
         yield text + quote + pick("", ".", ",", "!!", "###") + " " + " ".join(word() for _ in range(int(draw.integers(0, 3)))), spans
 
 
+def training_lists(n: int, seed: int = 5) -> Iterator[tuple[str, list[Span]]]:
+    """Made-up lists of phone numbers, card numbers or harmless numbers, some after names."""
+    draw = np.random.Generator(np.random.PCG64(seed))
+    pick = lambda *options: options[int(draw.integers(len(options)))]
+    digits = lambda k: "".join(map(str, draw.integers(0, 10, k)))
+    word = lambda: "".join(pick(*"aeioulnrst") for _ in range(int(draw.integers(2, 8))))
+    forms = (
+        ("phone", lambda: f"({digits(3)}) {digits(3)}-{digits(4)}"), ("phone", lambda: f"{digits(3)}-{digits(3)}-{digits(4)}"),
+        ("card", lambda: " ".join(digits(4) for _ in range(4))),
+        ("", lambda: digits(4)), ("", lambda: digits(2)), ("", lambda: f"20{digits(2)}-{digits(2)}-{digits(2)}"),
+    )
+    for _ in range(n):
+        (kind, value), between, named = pick(*forms), pick(", ", "\n", " ", "; "), pick(True, False)
+        text, spans = "", []
+        for _ in range(int(draw.integers(1, 5))):
+            text += (between if text else "") + (f"{word()} " if named else "")
+            start, text = len(text), text + value()
+            spans += [(kind, start, len(text))] if kind else []
+        yield text, spans
+
+
 @cache
-def trained_field(sentences: int = 300, rounds: int = 4) -> SpanField:
+def trained_field(sentences: int = 300, lists: int = 150, rounds: int = 4) -> SpanField:
     field = SpanField()
-    examples = list(training_sentences(sentences))
+    examples = [*training_sentences(sentences), *training_lists(lists)]
+    examples = [examples[k] for k in np.random.Generator(np.random.PCG64(7)).permutation(len(examples))]
     for k in range(rounds):
         for text, spans in examples:
             field.learn(text, spans, 0.3 / (1 + k))
@@ -240,7 +272,7 @@ def all_spans(text: str, base: list[Span], field: SpanField) -> list[Span]:
     found, at = [], 0
     while at < len(open_cues):
         last = at
-        while last + 1 < len(open_cues) and open_cues[last + 1] - open_cues[last] <= 24 and open_cues[last + 1] - open_cues[at] < 400:
+        while last + 1 < len(open_cues) and open_cues[last + 1] - open_cues[last] <= 24:
             last += 1
         low, high = open_cues[at], open_cues[last] + 1
         while low > 0 and text[low - 1].isalnum():

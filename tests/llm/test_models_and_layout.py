@@ -62,6 +62,14 @@ def test_personal_data():
     assert base_spans("") == all_spans("", [], field) == []
 
 
+def test_long_lists_of_numbers_lose_none():
+    # All numbers are made up for the test; the card numbers fail their check digit.
+    field = trained_field()
+    for kind, number in (("phone", "(212) 555-0142"), ("card", "4111 1111 1111 1112")):
+        text = ", ".join([number] * 80)
+        assert [(k, text[a:b]) for k, a, b in all_spans(text, base_spans(text), field)] == [(kind, number)] * 80
+
+
 def test_license_notices(spark):
     plain = [(k, corpus.words(k, 12)) for k in range(60)]
     named = [(100, "text\nReleased under the MIT License."), (101, "LICENSED UNDER THE APACHE LICENSE, VERSION 2.0"), (102, "a driving license is needed here"), (103, None), (104, "")]
