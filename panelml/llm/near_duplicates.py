@@ -1,9 +1,9 @@
-"""Similarity self-join of texts on word shingles, through an LSH forest of MinHash signatures.
+"""Similarity self-join of texts on word shingles, through banded MinHash signatures.
 
 1. Texts with the same shingles become one class, stood for by its smallest id.
-2. Each class gets MinHash values, dealt out to trees. A tree sorts texts by its values, so a
-   matched prefix of the values is a branch of a prefix trie. Prefixes start at full depth and
-   are shortened until pairs at the threshold share a branch with the wanted recall.
+2. Each class gets MinHash values, dealt out to bands (``trees``) of equal depth. The depth is the
+   largest at which pairs at the threshold agree in all values of some band with the wanted recall;
+   it follows from the threshold alone. The hash of a band's values is a branch.
 3. Texts that share a branch, directly or through others, form a candidate set.
 4. In each candidate set, cut into blocks when it is large, all pairs of texts are compared by
    their exact shingle sets. Links are counted where they are found and never listed.
