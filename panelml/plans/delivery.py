@@ -80,7 +80,7 @@ def merge_statements(base: DataFrame, delivered: DataFrame, spec: PanelSpec) ->
 
 def statement_table_root(spark: SparkSession, data_dir: str) -> str:
     """Where the merged statement table of ``data_dir`` is kept from run to run."""
-    return work_path(spark, "statement-tables", TR._key(T.table_path(data_dir, T.STATEMENTS)))
+    return work_path(spark, "statement-tables", TR.cache_key(T.table_path(data_dir, T.STATEMENTS)))
 
 
 def merged_statements(spark: SparkSession, data_dir: str,

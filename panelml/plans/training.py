@@ -35,11 +35,11 @@ ENTITY = "customer_ID"
 CACHE_FORMAT = 3
 
 
-def _key(*parts) -> str:
+def cache_key(*parts) -> str:
     return hashlib.sha1("|".join(str(p) for p in (CACHE_FORMAT,) + parts).encode()).hexdigest()[:16]
 
 
-def _source_id(spark: SparkSession, data_dir: str, *more: str) -> str:
+def source_id(spark: SparkSession, data_dir: str, *more: str) -> str:
     """Stands for the statements, labels and ``more`` tables as they are now, so that results saved
     for an input are reused only while its files stay the same."""
     tables = (T.STATEMENTS, T.LABELS, T.ROLES, *more)
@@ -63,7 +63,7 @@ def write_once(spark: SparkSession, base: str, write) -> None:
 def labelled_rollup(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED):
     """(spec, rollup of labelled customers with their split): written once per input, then read."""
     spec = T.load_spec(spark, data_dir)
-    base = work_path(spark, "rollups", _key(_source_id(spark, data_dir)))
+    base = work_path(spark, "rollups", cache_key(source_id(spark, data_dir)))
     write_once(spark, base, lambda out: T.write_parquet(
         customer_rollup(T.read_table(spark, data_dir, T.STATEMENTS),
                         T.read_table(spark, data_dir, T.LABELS), spec), out))
@@ -117,7 +117,7 @@ def feature_tables(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
 
 def saved_feature_tables(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> FeatureTables:
     """The feature tables that :func:`feature_tables` saves for ``data_dir``; builds nothing."""
-    base = work_path(spark, "features", _key(_source_id(spark, data_dir), "entity", seed))
+    base = work_path(spark, "features", cache_key(source_id(spark, data_dir), "entity", seed))
     return FeatureTables(spark, base, T.load_spec(spark, data_dir))
 
 
@@ -133,21 +133,23 @@ def require_saved(spark: SparkSession, feature_model_path: str, model_dir: str,
 def model_dir_for(spark: SparkSession, data_dir: str, k: int, seed: int = DEFAULT_SEED,
                   features: str = "entity") -> str:
     """Where models of these tables, this grid and these ``features`` are saved."""
-    return work_path(spark, "models", _key(_source_id(spark, data_dir, T.GRID), features, seed, f"k={k}"))
+    return work_path(spark, "models", cache_key(source_id(spark, data_dir, T.GRID), features, seed, f"k={k}"))
 
 
-def _metrics_rows(spark: SparkSession, tuned: list, test: DataFrame) -> DataFrame:
+def metrics_of(spark: SparkSession, tuned: list, test: DataFrame, entity: str = ENTITY,
+               label: str = "target") -> DataFrame:
+    """One row per tuned family: its quality on ``test`` and the chosen parameters."""
     path = new_run_path(spark, "test-scores")
     for t in tuned:
-        score(t.model, test, t.family).write.mode("append").parquet(path)
-    m = ev.compare_models(spark.read.parquet(path))
+        score(t.model, test, t.family, entity, label).write.mode("append").parquet(path)
+    m = ev.compare_models(spark.read.parquet(path), target=label)
     params = spark.createDataFrame([(t.family, t.params) for t in tuned],
                                    "model_name string, params map<string,string>")
     return m.join(params, "model_name", "inner").select(
         F.col("model_name").alias("model"), "accuracy", "precision", "recall", "f1", "auc", "params")
 
 
-def _ordered(df: DataFrame, families) -> DataFrame:
+def ordered(df: DataFrame, families) -> DataFrame:
     order = F.array_position(F.array(*[F.lit(f) for f in families]), F.col("model"))
     return df.orderBy(order)
 
@@ -182,16 +184,16 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, k: int = 2, families=
     """Tune the five voting families by k-fold CV, score the test customers, report quality."""
     ft = feature_tables(spark, data_dir, seed)
     _, tuned = tune_families(spark, ft, data_dir, families, k, seed)
-    metrics = _metrics_rows(spark, tuned, ft.test)
+    metrics = metrics_of(spark, tuned, ft.test)
     T.write_report(report_text_lines(metrics, families), new_run_path(spark, "report"))
-    return _ordered(metrics, families)
+    return ordered(metrics, families)
 
 
 def train_family(spark: SparkSession, data_dir: str, family: str, k: int = 3,
                  seed: int = DEFAULT_SEED) -> DataFrame:
     ft = feature_tables(spark, data_dir, seed)
     _, tuned = tune_families(spark, ft, data_dir, [family], k, seed)
-    return _metrics_rows(spark, tuned, ft.test)
+    return metrics_of(spark, tuned, ft.test)
 
 
 def train_gradient_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,9 +225,9 @@ def resume_model_training(spark: SparkSession, data_dir: str, k: int = 2, force:
     """Reuse every saved model, tune only the missing ones, and report all with a reuse flag."""
     ft = feature_tables(spark, data_dir, seed)
     _, tuned = tune_families(spark, ft, data_dir, VOTING_FAMILIES, k, seed, force)
-    metrics = _metrics_rows(spark, tuned, ft.test)
+    metrics = metrics_of(spark, tuned, ft.test)
     reused = spark.createDataFrame([(t.family, t.reused) for t in tuned], "model string, reused boolean")
-    return _ordered(metrics.join(reused, "model").select(
+    return ordered(metrics.join(reused, "model").select(
         "model", "reused", "accuracy", "precision", "recall", "f1", "auc"), VOTING_FAMILIES)
 
 
@@ -263,15 +265,25 @@ def run_ensemble_job(spark: SparkSession, test: DataFrame, model_dir: str, repor
     for f in families:
         s = score(store.load_model(model_dir, f), test, f)
         scored = s if scored is None else scored.unionByName(s)
-    votes = ev.majority_vote(ev.prediction_matrix(scored, ENTITY, families), ENTITY, len(families))
-    result = ev.evaluate_votes(votes)
+    result = ev.evaluate_votes(votes_of(scored, ENTITY, families))
     if report_path:
-        T.write_report(ev.report_lines(result.limit(0).select(
-            F.col("model").alias("model_name"), "accuracy", "precision", "recall", "f1",
-            F.lit(None).cast("double").alias("auc")), result), report_path)
+        T.write_report(vote_report(result), report_path)
     return result
 
 
+def votes_of(scored: DataFrame, entity: str, families, label: str = "target") -> DataFrame:
+    """Each entity's majority vote over long-form scores."""
+    matrix = ev.prediction_matrix(scored, entity, families, target=label)
+    return ev.majority_vote(matrix, entity, len(families), label)
+
+
+def vote_report(quality: DataFrame) -> DataFrame:
+    """The single report line of a vote's quality, without AUC."""
+    return ev.report_lines(quality.limit(0).select(
+        F.col("model").alias("model_name"), "accuracy", "precision", "recall", "f1",
+        F.lit(None).cast("double").alias("auc")), quality)
+
+
 def run_ensemble(spark: SparkSession, data_dir: str, k: int = 2, seed: int = DEFAULT_SEED) -> DataFrame:
     """Quality of the vote of the five models saved by :func:`train_and_evaluate`.
 

@@ -17,6 +17,7 @@ ROLES = "column_roles"
 GRID = "param_grid"
 SCORES = "model_scores"
 FILES = "statement_files"
+LABELLED_FILES = "labelled_files"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -68,6 +69,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True, null_value: st
     writer.csv(path)
 
 
-def write_report(lines: DataFrame, path: str, column: str = "line", order: str = "line_no") -> None:
-    """Write report lines as one text file; fails when ``path`` already exists."""
-    lines.orderBy(order).select(column).coalesce(1).write.mode("errorifexists").text(path)
+def write_report(lines: DataFrame, path: str, column: str = "line", order: str = "line_no",
+                 mode: str = "errorifexists") -> None:
+    """Write report lines as one text file; by default it fails when ``path`` already exists."""
+    lines.orderBy(order).select(column).coalesce(1).write.mode(mode).text(path)

@@ -1,6 +1,6 @@
 """Saved results follow their input; streams read tables that are folders."""
 
-from panelml.plans.training import _source_id, model_dir_for
+from panelml.plans.training import source_id, model_dir_for
 from panelml.sources import delivery as D
 from panelml.sources import tables as T
 from panelml.streaming.jobs import table_stream
@@ -14,13 +14,13 @@ def write_tables(spark, folder, rows):
 def test_keys_change_with_the_input(spark, tmp_path):
     folder = str(tmp_path)
     write_tables(spark, folder, 10)
-    features, models = _source_id(spark, folder), model_dir_for(spark, folder, 2)
-    assert (features, models) == (_source_id(spark, folder), model_dir_for(spark, folder, 2))
+    features, models = source_id(spark, folder), model_dir_for(spark, folder, 2)
+    assert (features, models) == (source_id(spark, folder), model_dir_for(spark, folder, 2))
     spark.range(5).write.mode("overwrite").parquet(T.table_path(folder, T.GRID))
-    assert features == _source_id(spark, folder)
+    assert features == source_id(spark, folder)
     assert models != model_dir_for(spark, folder, 2)
     write_tables(spark, folder, 11)
-    assert features != _source_id(spark, folder)
+    assert features != source_id(spark, folder)
 
 
 def test_streams_read_folder_tables(spark, tmp_path):
