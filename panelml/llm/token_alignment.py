@@ -11,6 +11,7 @@ sides end cut a text into groups.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -29,6 +30,9 @@ from panelml.llm.words import text_slices
 BROADCAST_PAIRS = 4_000_000
 BATCH_BYTES = 4 << 20
 
+#: How byte-level BPE vocabularies of this kind split a text before merging.
+PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 #: A lone space at the end stays with its word, since piece models encode it as nothing.
 _WORD_ENDS = re.compile(r"(?<=\S)(?= (?!\Z))")
 _SCHEMA = (
@@ -56,20 +60,33 @@ class Aligned(NamedTuple):
     links: np.ndarray
 
 
+def read_byte_level(text: str) -> dict[bytes, int]:
+    """Token bytes to ids of a byte-level BPE vocabulary in JSON, without its special tokens.
+
+    Merges have to be listed in the order of their ids, as is usual: then a lower id merges first.
+    """
+    stored = json.loads(text)
+    vocabulary, alphabet = stored["model"]["vocab"], byte_level_alphabet()
+    merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in stored["model"]["merges"]]
+    if [vocabulary[m] for m in merged] != sorted(vocabulary[m] for m in merged):
+        raise ValueError("the vocabulary's merges aren't in the order of their ids")
+    special = {t["content"] for t in stored.get("added_tokens", [])}
+    return {bytes(alphabet[c] for c in token): k for token, k in vocabulary.items() if token not in special}
+
+
 class Aligner:
     """A byte-level BPE tokenizer (A, as JSON) and a SentencePiece model (B)."""
 
     def __init__(self, json_a: str, model_b: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.a = Tokenizer.from_str(json_a)
-        self.a.encode_special_tokens = True
+        ranks = read_byte_level(json_a)
+        self.a = Encoding("byte-level", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=model_b)
-        alphabet = byte_level_alphabet()
-        self.bytes_a = [b""] * self.a.get_vocab_size()
-        for token, k in self.a.get_vocab().items():
-            self.bytes_a[k] = bytes(alphabet[c] for c in token) if set(token) <= alphabet.keys() else token.encode()
+        self.bytes_a = [b""] * (max(ranks.values()) + 1)
+        for token, k in ranks.items():
+            self.bytes_a[k] = token
         pieces = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)]
         self.length_a, self.length_b = (np.array([len(x) for x in side], dtype=np.int64) for side in (self.bytes_a, self.bytes_b))
@@ -77,13 +94,12 @@ class Aligner:
         self.written = [f"{k}{mark}" for mark in ",|;" for k in range(self.size)]
 
     def align(self, strings: list[str]) -> Aligned:
-        """Aligns strings that begin with a space; those that don't survive both tokenizers get no tokens."""
-        ids_a = [e.ids for e in self.a.encode_batch_fast(strings, add_special_tokens=False)]
+        """Aligns strings that begin with a space; those that B changes get no tokens."""
+        ids_a = [self.a.encode_ordinary(s) for s in strings]  # loses no byte
         ids_b = self.b.encode([s[1:] for s in strings], num_threads=1)
         whole = np.ones(len(strings), dtype=bool)
         for k, s in enumerate(strings):
-            raw = s.encode()
-            if b"".join([self.bytes_a[i] for i in ids_a[k]]) != raw or b"".join([self.bytes_b[i] for i in ids_b[k]]) != raw:
+            if b"".join([self.bytes_b[i] for i in ids_b[k]]) != s.encode():
                 whole[k], ids_a[k], ids_b[k] = False, [], []
         n_a, n_b = np.array([len(x) for x in ids_a], dtype=np.int64), np.array([len(x) for x in ids_b], dtype=np.int64)
         a, b = np.fromiter(chain(*ids_a), np.int64, n_a.sum()), np.fromiter(chain(*ids_b), np.int64, n_b.sum())
