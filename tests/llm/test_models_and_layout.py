@@ -1,5 +1,6 @@
 """Trained operators on held-out examples, and operators that deal rows out."""
 
+import random
 import sys
 from collections import Counter
 from pathlib import Path
@@ -99,6 +100,39 @@ def test_text_that_all_articles_repeat_is_template():
     assert main_texts(host[:1] * 9) == [f"Try our app\n\n{made[0][0]}\n\nWritten by our team"] * 9
 
 
+def test_near_copies_keep_their_text():
+    story = [corpus.words(k, 30) for k in range(5)]
+    page = "<article data-id='{}'>" + "".join(f"<p>{t}</p>" for t in story) + "<p>{}</p></article>"
+    same = main_texts([page.format(k, "end") for k in range(6)])
+    assert same == ["\n\n".join([*story, "end"])] * 6
+    assert main_texts([page.format(1, f"end {k}") for k in range(6)]) == ["\n\n".join([*story, f"end {k}"]) for k in range(6)]
+    others = [f"<article><div>Try our app</div><p>{corpus.words(50 + k, 30)}</p></article>" for k in range(12)]
+    found = main_texts([page.format(k, "end") for k in range(6)] + others)
+    assert found[:6] == same and found[6:] == [corpus.words(50 + k, 30) for k in range(12)]
+
+
+def test_names_of_wrappers_hide_no_article():
+    text = corpus.words(1, 40)
+    for wrapper in ("<div id='content' class='with-sidebar'>", "<my-app class='menu-open'>"):
+        assert main_texts([f"{wrapper}<p>{text}</p><div class='sidebar'>more</div></div>"]) == [text]
+    assert main_texts([f"<div class='has-comments'><article>{text[:9]}</article><div class='comments'><p>{text}</p></div></div>"]) == [text[:9]]
+    assert main_texts([f"<p>{text[:9]}</p><div class='comments'><p>{text}</p></div>"]) == [text[:9]]
+
+
+def test_odd_pages_are_read():
+    deep = "<div>" * 3000 + "<p>deep text" + "</div>" * 3000
+    mixed = "<b><div class='a'>" * 2000 + "deep text" + "</b><i>" * 500
+    assert main_texts([deep] + [deep.replace("text", f"text {k}") for k in range(6)])[:2] == ["deep text", "deep text 0"]
+    assert main_texts([mixed, mixed + "."])[0] == "deep text"
+    for odd in ("<![foo[ bar]]>", "<![CDATA[ x ]]>", "<![", "<!x", "<!-- ", "</>", "<", "<a b='", "&#xFFFFFFFF;", "&#0;", "<?x"):
+        assert main_texts([f"<p>before</p>{odd}"])[0].startswith("before"), odd
+        assert isinstance(main_texts([f"{odd}<p>after</p>"])[0], str)
+    draw = random.Random(3)
+    tokens = ["<div>", "</div>", "<p>", "<li>", "</ul>", "<tr>", "<td>", "</table>", "<hr>", "<br/>", "<script>", "</script>", "<b>", "</b>", "x ", "<!", "<![", "]>", "&amp", "'", "\0"]
+    for _ in range(300):
+        main_texts(["".join(draw.choices(tokens, k=40)) for _ in range(6)])
+
+
 def test_targets_and_mix(spark, docs):
     sizes = spark.createDataFrame([("a", 10), ("b", 500), ("c", 490), (None, 0)], "source string, source_size long")
     targets = {r.source: r.target for r in source_targets(sizes).collect()}
