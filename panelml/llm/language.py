@@ -21,7 +21,8 @@ from panelml.llm.words import mix, text_slices
 ORDER = 5
 TEXTS_PER_LANGUAGE = 2000
 FEWEST_TEXTS = 20
-SHARE_USUAL = 0.95
+SHARE_USUAL = 0.99
+TIMES_USUAL = 4
 UNKNOWN = "und"
 
 _BITS = 12
@@ -162,8 +163,8 @@ class LanguageModels:
     def calibrate(self, entropies: np.ndarray, counts: np.ndarray, language: np.ndarray) -> None:
         """Learns from labelled texts how sure a margin is, and how high a usual entropy may be.
 
-        Each language's limit is twice the excess that 95% of its texts stay below, so single texts
-        with a wrong label don't lift it. Languages with few texts take the limit of all texts.
+        Each language's limit is four times the excess that 99% of its texts stay below. Single texts
+        with a wrong label don't lift it, and texts that mix languages or repeat themselves stay within. Languages with few texts take the limit of all texts.
         """
         some = counts > 0
         entropies, counts, language = entropies[some], counts[some], language[some]
@@ -178,7 +179,7 @@ class LanguageModels:
         excess = self._excess(entropies, counts, language)
         for k in range(len(self.languages)):
             own = excess[language == k] if (language == k).sum() >= FEWEST_TEXTS else excess
-            self.slack[k] = max(0.25, 2 * float(np.quantile(own, SHARE_USUAL, method="lower")))
+            self.slack[k] = max(0.25, TIMES_USUAL * float(np.quantile(own, SHARE_USUAL, method="lower")))
 
     def _shares(self, entropies: np.ndarray, counts: np.ndarray, heat: float) -> np.ndarray:
         odds = np.exp((entropies.min(axis=1, keepdims=True) - entropies) * counts[:, None] / heat)
