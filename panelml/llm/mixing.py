@@ -118,9 +118,9 @@ def take_mix(docs: DataFrame, id_column: str = "doc_id", source_column: str = "s
     Rows without an id are taken once.
     """
     mixed = mix_sources(_sized(docs, id_column, source_column, text_column))
-    copies = mixed.where("id is not null").groupBy(F.col("id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    joined = docs.join(copies, docs[id_column] == F.col("_id"), "left").withColumn("_copies", F.coalesce("_copies", F.lit(1)))
-    return joined.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(*docs.columns)
+    copies = mixed.where("id is not null").groupBy("id").agg(F.max("copies").alias("copies"))
+    rows = docs.select(F.col(id_column).alias("id"), F.struct("*").alias("row")).join(copies, "id", "left")
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1))))).select("row.*")
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -210,8 +210,8 @@ def _remove(size: int):
                     starts = found >> _LENGTH_BITS
                     ends = starts + (found & ((1 << _LENGTH_BITS) - 1)) + size - 1
                     edges = np.zeros(len(words) + 1, dtype=np.int64)
-                    np.add.at(edges, starts, 1)
-                    np.subtract.at(edges, ends, 1)
+                    np.add.at(edges, np.minimum(starts, len(words)), 1)
+                    np.subtract.at(edges, np.minimum(ends, len(words)), 1)
                     words = [words[k] for k in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
                 removed.append(counts[-1] - len(words))
                 texts.append(b" ".join(words))
@@ -233,7 +233,8 @@ def remove_repeated_passages(
     are left, joined by one space) of each row of ``docs`` with an id.
 
     A text that is null, blank or shorter than the window loses nothing. Rows that repeat an id and
-    a text are one text: they lose the same words. Other columns are ignored. An empty table gives
+    a text are one text: they lose the same words. Ids should name one text; rows with the same id and
+    different texts lose the words at all places found in any of them. Other columns are ignored. An empty table gives
     an empty result.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")

@@ -146,7 +146,8 @@ def test_targets_and_mix(spark, docs):
         assert 0 <= r.copies <= 3
     assert len(rows) == 2000 and all(abs(n - target) <= 20 for (_, target), n in taken.items())
     assert sorted(rows) == sorted(mix_sources(made.repartition(5)).collect())
-    assert take_mix(docs).columns == docs.columns
+    clashing = docs.withColumns({c: F.lit(c) for c in ("_id", "_copies", "copies", "row", "col")})
+    assert take_mix(clashing).columns == clashing.columns and take_mix(clashing).where("row = 'row'").count() > 0
 
 
 def test_shards_are_even_and_move_little(spark, docs):

@@ -52,6 +52,13 @@ def test_repeated_passages_match_a_scan_in_order(docs):
         assert found[own].kept_text == " ".join(x for k, x in enumerate(w) if k not in gone)
 
 
+def test_rows_that_share_an_id_but_no_text(spark):
+    passage = corpus.words(2, 30)
+    rows = [(1, passage), (2, f"{corpus.words(3, 90)} {passage}"), (2, "short text"), (2, None)]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.n_words, r.n_removed) for r in found) == [(0, 0), (2, 0), (30, 0), (120, 30)]
+
+
 def test_benchmark_items_are_found_whole_and_changed(spark, docs):
     changed = corpus.words(2, 30).split()
     changed[15] = "other"
