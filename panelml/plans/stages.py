@@ -162,7 +162,7 @@ def train_models(spark: SparkSession, roles: str, grid: str, out: ArtefactPaths,
         for family, saved in out.models.items():
             model = PipelineModel.load(saved).stages[0]
             tuned.append(Tuned(family, model, chosen_params(model, [n for n, _ in grid_rows(params, family)]), True))
-        lines = TR.report_text_lines(TR.metrics_of(spark, tuned, test, spec.entity, spec.label), list(out.models))
+        lines = TR.report_text_lines(TR.metrics_of(spark, tuned, test, spec), list(out.models))
         T.write_report(lines, path, mode="overwrite")
 
     make(spark, _version(spark, (*out.models.values(), out.test_features), "report"), {out.model_report: report})

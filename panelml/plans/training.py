@@ -27,9 +27,6 @@ from panelml.session import files_version, path_exists, remove_own_path, rename_
 from panelml.sources import tables as T
 from panelml.spec import PanelSpec
 
-ENTITY = "customer_ID"
-
-
 # Part of every cache key: bump it when the layout or meaning of cached tables or models
 # changes, so outputs of older code are never reused.
 CACHE_FORMAT = 3
@@ -97,12 +94,12 @@ class FeatureTables:
 
 
 def write_feature_tables(spark: SparkSession, rollup: DataFrame, spec: PanelSpec, out: str,
-                         keep: tuple[str, ...] = (ENTITY, "target", "split")) -> None:
+                         keep: tuple[str, ...] | None = None) -> None:
     """Fit indexing and scaling on train rows only; write train/test tables and the fit."""
     train_roll = rollup.where(F.col("split") == "train")
     model = fx.fit_features(train_roll, spec)
     model.write().save(f"{out}/feature_model")
-    feats = fx.apply_features(model, rollup, spec, keep)
+    feats = fx.apply_features(model, rollup, spec, keep or (spec.entity, spec.label, "split"))
     for split in ("train", "test"):
         T.write_parquet(feats.where(F.col("split") == split), f"{out}/{split}")
 
@@ -136,13 +133,12 @@ def model_dir_for(spark: SparkSession, data_dir: str, k: int, seed: int = DEFAUL
     return work_path(spark, "models", cache_key(source_id(spark, data_dir, T.GRID), features, seed, f"k={k}"))
 
 
-def metrics_of(spark: SparkSession, tuned: list, test: DataFrame, entity: str = ENTITY,
-               label: str = "target") -> DataFrame:
+def metrics_of(spark: SparkSession, tuned: list, test: DataFrame, spec: PanelSpec) -> DataFrame:
     """One row per tuned family: its quality on ``test`` and the chosen parameters."""
     path = new_run_path(spark, "test-scores")
     for t in tuned:
-        score(t.model, test, t.family, entity, label).write.mode("append").parquet(path)
-    m = ev.compare_models(spark.read.parquet(path), target=label)
+        score(t.model, test, t.family, spec.entity, spec.label).write.mode("append").parquet(path)
+    m = ev.compare_models(spark.read.parquet(path), target=spec.label)
     params = spark.createDataFrame([(t.family, t.params) for t in tuned],
                                    "model_name string, params map<string,string>")
     return m.join(params, "model_name", "inner").select(
@@ -159,7 +155,8 @@ def tune_families(spark: SparkSession, ft: FeatureTables, data_dir: str, familie
     grid = T.read_table(spark, data_dir, T.GRID)
     mdir = model_dir_for(spark, data_dir, k, seed, features)
     train = ft.train
-    return mdir, [train_or_load(spark, train, f, mdir, grid, k, ft.width, seed, force) for f in families]
+    return mdir, [train_or_load(spark, train, f, mdir, grid, k, ft.width, seed, force,
+                                ft.spec.entity, ft.spec.label) for f in families]
 
 
 def report_text_lines(metrics: DataFrame, families) -> DataFrame:
@@ -184,7 +181,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, k: int = 2, families=
     """Tune the five voting families by k-fold CV, score the test customers, report quality."""
     ft = feature_tables(spark, data_dir, seed)
     _, tuned = tune_families(spark, ft, data_dir, families, k, seed)
-    metrics = metrics_of(spark, tuned, ft.test)
+    metrics = metrics_of(spark, tuned, ft.test, ft.spec)
     T.write_report(report_text_lines(metrics, families), new_run_path(spark, "report"))
     return ordered(metrics, families)
 
@@ -193,7 +190,7 @@ def train_family(spark: SparkSession, data_dir: str, family: str, k: int = 3,
                  seed: int = DEFAULT_SEED) -> DataFrame:
     ft = feature_tables(spark, data_dir, seed)
     _, tuned = tune_families(spark, ft, data_dir, [family], k, seed)
-    return metrics_of(spark, tuned, ft.test)
+    return metrics_of(spark, tuned, ft.test, ft.spec)
 
 
 def train_gradient_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +222,7 @@ def resume_model_training(spark: SparkSession, data_dir: str, k: int = 2, force:
     """Reuse every saved model, tune only the missing ones, and report all with a reuse flag."""
     ft = feature_tables(spark, data_dir, seed)
     _, tuned = tune_families(spark, ft, data_dir, VOTING_FAMILIES, k, seed, force)
-    metrics = metrics_of(spark, tuned, ft.test)
+    metrics = metrics_of(spark, tuned, ft.test, ft.spec)
     reused = spark.createDataFrame([(t.family, t.reused) for t in tuned], "model string, reused boolean")
     return ordered(metrics.join(reused, "model").select(
         "model", "reused", "accuracy", "precision", "recall", "f1", "auc"), VOTING_FAMILIES)
@@ -237,10 +234,11 @@ def cross_validate_grid(spark: SparkSession, data_dir: str, family: str = "Logis
     ft = feature_tables(spark, data_dir, seed)
     mdir = model_dir_for(spark, data_dir, k, seed)
     grid = T.read_table(spark, data_dir, T.GRID)
-    tuned = train_or_load(spark, ft.train, family, mdir, grid, k, ft.width, seed)
+    tuned = train_or_load(spark, ft.train, family, mdir, grid, k, ft.width, seed,
+                          entity=ft.spec.entity, label=ft.spec.label)
     if tuned.cv is not None:
         return tuned.cv
-    fitted, points, _ = cross_validate(ft.train, family, grid, k, seed, ft.width)
+    fitted, points, _ = cross_validate(ft.train, family, grid, k, seed, ft.width, ft.spec.entity, ft.spec.label)
     return cv_table(spark, points, list(fitted.avgMetrics))
 
 
@@ -255,17 +253,18 @@ def score_customers(spark: SparkSession, data_dir: str, family: str = "LogisticR
     """Class-1 score and 0/1 prediction of every test customer from a saved classifier."""
     ft = feature_tables(spark, data_dir, seed)
     _, (tuned,) = tune_families(spark, ft, data_dir, [family], k, seed)
-    return score(tuned.model, ft.test, family).select(ENTITY, "target", "raw_score", "probability", "prediction")
+    scored = score(tuned.model, ft.test, family, ft.spec.entity, ft.spec.label)
+    return scored.select(ft.spec.entity, ft.spec.label, "raw_score", "probability", "prediction")
 
 
-def run_ensemble_job(spark: SparkSession, test: DataFrame, model_dir: str, report_path: str | None = None,
+def run_ensemble_job(spark: SparkSession, test: DataFrame, spec: PanelSpec, model_dir: str, report_path: str | None = None,
                      families=VOTING_FAMILIES) -> DataFrame:
     """Load the saved voters, vote per customer and evaluate the vote."""
     scored = None
     for f in families:
-        s = score(store.load_model(model_dir, f), test, f)
+        s = score(store.load_model(model_dir, f), test, f, spec.entity, spec.label)
         scored = s if scored is None else scored.unionByName(s)
-    result = ev.evaluate_votes(votes_of(scored, ENTITY, families))
+    result = ev.evaluate_votes(votes_of(scored, spec.entity, families, spec.label), spec.label)
     if report_path:
         T.write_report(vote_report(result), report_path)
     return result
@@ -292,7 +291,7 @@ def run_ensemble(spark: SparkSession, data_dir: str, k: int = 2, seed: int = DEF
     ft = saved_feature_tables(spark, data_dir, seed)
     mdir = model_dir_for(spark, data_dir, k, seed)
     require_saved(spark, ft.model_path, mdir, VOTING_FAMILIES)
-    return run_ensemble_job(spark, ft.test, mdir, new_run_path(spark, "ensemble-report"))
+    return run_ensemble_job(spark, ft.test, ft.spec, mdir, new_run_path(spark, "ensemble-report"))
 
 
 def tree_feature_importance(spark: SparkSession, data_dir: str, k: int = 2, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -312,16 +311,16 @@ def save_and_reload_models(spark: SparkSession, data_dir: str, k: int = 2, seed:
     """Save each tuned voter to a fresh directory, reload it and compare its scores row by row."""
     ft, mdir = _voting_models(spark, data_dir, k, seed)
     out_dir = new_run_path(spark, "saved-models")
-    test = ft.test
+    test, entity = ft.test, ft.spec.entity
     results = None
     for f in VOTING_FAMILIES:
         original = store.load_model(mdir, f)
         store.save_model(spark, original, out_dir, f)
         saved = store.model_exists(spark, out_dir, f)
         reloaded = store.load_model(out_dir, f)
-        a = score(original, test, f).select(ENTITY, F.col("raw_score").alias("r1"), F.col("prediction").alias("p1"))
-        b = score(reloaded, test, f).select(ENTITY, F.col("raw_score").alias("r2"), F.col("prediction").alias("p2"))
-        j = a.join(b, ENTITY, "full_outer")
+        a = score(original, test, f, entity, ft.spec.label).select(entity, F.col("raw_score").alias("r1"), F.col("prediction").alias("p1"))
+        b = score(reloaded, test, f, entity, ft.spec.label).select(entity, F.col("raw_score").alias("r2"), F.col("prediction").alias("p2"))
+        j = a.join(b, entity, "full_outer")
         same = (F.col("r1").eqNullSafe(F.col("r2")) & F.col("p1").eqNullSafe(F.col("p2")))
         r = j.agg(F.count("*").alias("rows"), F.count_if(~same).alias("_bad")).select(
             F.lit(f).alias("model"), F.lit(saved).alias("saved"), F.col("rows").cast("bigint"),
@@ -334,7 +333,7 @@ def build_features(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     """918-slot feature vectors of every labelled customer, fitted on train customers only."""
     ft = feature_tables(spark, data_dir, seed)
     both = ft.train.unionByName(ft.test)
-    return fx.as_array(both).select(ENTITY, "split", "target", "features")
+    return fx.as_array(both).select(ft.spec.entity, "split", ft.spec.label, "features")
 
 
 def save_feature_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -345,7 +344,7 @@ def save_feature_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
     other = spark.newSession()
     reloaded = PipelineModel.read().session(other).load(path)
     spec2, roll2 = labelled_rollup(other, data_dir, seed)
-    return fx.as_array(fx.apply_features(reloaded, roll2, spec2, (ENTITY,)))
+    return fx.as_array(fx.apply_features(reloaded, roll2, spec2, (spec2.entity,)))
 
 
 def feature_vectors_per_statement(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -356,7 +355,7 @@ def feature_vectors_per_statement(spark: SparkSession, data_dir: str, seed: int
     spec, roll = labelled_rollup(spark, data_dir, seed)
     statements = T.read_table(spark, data_dir, T.STATEMENTS)
     model = fx.fit_features(rollup_per_statement(roll.where(F.col("split") == "train"), statements, spec), spec)
-    vectors = fx.as_array(fx.apply_features(model, roll, spec, (ENTITY, "split", "target")))
+    vectors = fx.as_array(fx.apply_features(model, roll, spec, (spec.entity, "split", spec.label)))
     return rollup_per_statement(vectors, statements, spec)
 
 
@@ -367,7 +366,7 @@ def category_index_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     spec, roll = labelled_rollup(spark, data_dir)
-    return fx.category_indices(roll, spec, ENTITY)
+    return fx.category_indices(roll, spec, spec.entity)
 
 
 def feature_scaling_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,12 +376,12 @@ def feature_scaling_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaled_features_long(spark: SparkSession, data_dir: str) -> DataFrame:
     spec, roll = labelled_rollup(spark, data_dir)
-    return fx.scaled_long(roll, spec, ENTITY)
+    return fx.scaled_long(roll, spec, spec.entity)
 
 
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     spec, roll = labelled_rollup(spark, data_dir)
-    return fx.unseen_categories(roll, spec, ENTITY)
+    return fx.unseen_categories(roll, spec, spec.entity)
 
 
 def feature_slot_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,8 +401,8 @@ def score_rollups(spark: SparkSession, rollup: DataFrame, spec: PanelSpec, featu
     require_saved(spark, feature_model_path, model_dir, [family])
     fm = PipelineModel.load(feature_model_path)
     clf = store.load_model(model_dir, family)
-    feats = fx.apply_features(fm, rollup.withColumn("target", F.lit(None).cast("int")), spec, (spec.entity, "target"))
-    s = score(clf, feats, family, entity=spec.entity)
+    feats = fx.apply_features(fm, rollup.withColumn(spec.label, F.lit(None).cast("int")), spec, (spec.entity, spec.label))
+    s = score(clf, feats, family, spec.entity, spec.label)
     return s.select(spec.entity, "probability", "prediction")
 
 
