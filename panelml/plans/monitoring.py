@@ -28,7 +28,8 @@ def explain_scores(spark: SparkSession, data_dir: str, k: int = 2, seed: int = D
     _, (tuned,) = TR.tune_families(spark, ft, data_dir, ["LogisticRegression"], k, seed)
     means = ft.train.agg(Summarizer.mean(F.col("features"))).first()[0]
     names = [name for _, name, _ in fx.slot_names(ft.spec)]
-    return top_contributions(fx.as_array(ft.test), ft.spec.entity, names, tuned.model.coefficients.tolist(), means.tolist())
+    return top_contributions(fx.as_array(ft.test), ft.spec.entity, names, tuned.model.coefficients.toArray().tolist(),
+                             means.toArray().tolist())
 
 
 def score_snapshots(snapshots: DataFrame, feature_model: PipelineModel, classifier, spec: PanelSpec) -> DataFrame:
