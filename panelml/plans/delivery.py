@@ -78,6 +78,14 @@ def merge_statements(base: DataFrame, delivered: DataFrame, spec: PanelSpec) ->
     return picked.select(spec.row_id, "_r.*").select(*cols)
 
 
+def latest_versions(rows: DataFrame, spec: PanelSpec) -> DataFrame:
+    """One row per row id: the one delivered last, by (received_at, file_name, line_no); rows that
+    weren't delivered have nulls there and give way to all others."""
+    rest = [c for c in rows.columns if c != spec.row_id]
+    newest = F.max_by(F.struct(*rest), F.struct("received_at", "file_name", "line_no"))
+    return rows.groupBy(spec.row_id).agg(newest.alias("_r")).select(spec.row_id, "_r.*").select(*rows.columns)
+
+
 def statement_table_root(spark: SparkSession, data_dir: str) -> str:
     """Where the merged statement table of ``data_dir`` is kept from run to run."""
     return work_path(spark, "statement-tables", TR.cache_key(T.table_path(data_dir, T.STATEMENTS)))

@@ -179,18 +179,28 @@ def stream_customer_rollup(spark: SparkSession, data_dir: str, work_dir: str | N
 
 
 def stream_monthly_statement_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Monthly statement and customer counts maintained as statements stream in."""
+    """Monthly statement and customer counts, brought up to date with every micro-batch.
+
+    A batch counts the months again in which it has statements, and leaves the others as they are.
+    """
+    from panelml.sources.versioned import current_version, read_current
     spec = T.load_spec(spark, data_dir)
     run = work_dir or new_run_path(spark, "stream-monthly")
     store = StatementStore(spark, f"{run}/statements", spec)
     labels = T.read_table(spark, data_dir, T.LABELS)
+    month = F.trunc(spec.order, "month")
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         store.add(batch)
+        touched = batch.select(month.alias("month")).distinct()
+        rows = store.read().withColumn("month", month).join(touched, "month", "left_semi").drop("month")
+        _upsert(spark, f"{run}/counts", monthly_statement_counts(rows, labels, spec), ["month"])
 
     stream = table_stream(spark, data_dir, T.STATEMENTS).select(spec.entity, spec.row_id, spec.order)
     run_available(stream.writeStream.foreachBatch(each_batch), f"{run}/checkpoint")
-    return monthly_statement_counts(store.read(), labels, spec)
+    if current_version(spark, f"{run}/counts") is None:
+        return monthly_statement_counts(T.read_table(spark, data_dir, T.STATEMENTS).where("false"), labels, spec)
+    return read_current(spark, f"{run}/counts")
 
 
 def stream_ingest_statement_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -241,8 +251,12 @@ def _fresh_deliveries(spark: SparkSession, batch: DataFrame, done_path: str, epo
 
 
 def stream_merge_deliveries(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Upsert each arriving delivery into the statement table; one atomic version per micro-batch."""
-    from panelml.plans.delivery import merge_statements
+    """Upsert each arriving delivery into the statement table; one atomic version per micro-batch.
+
+    The table keeps when and in which line a row was delivered, so that a delivery which arrives late
+    replaces no newer row.
+    """
+    from panelml.plans.delivery import latest_versions
     from panelml.operators.statements import dedupe_statements
     from panelml.sources.versioned import current_version, read_current, write_version
     spec = T.load_spec(spark, data_dir)
@@ -257,7 +271,9 @@ def stream_merge_deliveries(spark: SparkSession, data_dir: str, work_dir: str |
         fresh = _fresh_deliveries(spark, lines, f"{run}/deliveries", epoch)
         lines = lines.join(fresh.select(*D.DELIVERY), D.DELIVERY, "left_semi")
         valid, _ = D.ingest(lines, schema, spec, f"{run}/staged/{epoch}-{uuid.uuid4().hex[:8]}")
-        write_version(spark, merge_statements(read_current(spark, table), valid, spec), table)
+        # The first version holds only undelivered rows, without the columns of deliveries.
+        known = read_current(spark, table).unionByName(valid, allowMissingColumns=True)
+        write_version(spark, latest_versions(known, spec), table)
         write_batch(fresh, f"{run}/deliveries", epoch)
 
     run_by_delivery(spark, data_dir, run, process)
