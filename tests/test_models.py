@@ -51,3 +51,31 @@ def test_scores_follow_the_threshold(spark):
     s = score(svc.model, data, "LinearSVC")
     assert s.where(F.col("probability").isNotNull()).count() == 0
     assert s.where((F.col("raw_score") > 0) != (F.col("prediction") == 1.0)).count() == 0
+
+
+@pytest.mark.parametrize("family, values", [
+    ("GBTClassifier", {"maxDepth": [1, 2], "maxIter": [5]}), ("DecisionTreeClassifier", {"maxDepth": [1, 4]}),
+    ("RandomForestClassifier", {"numTrees": [3, 9], "maxDepth": [3]}),
+    ("MultilayerPerceptronClassifier", {"maxIter": [30], "blockSize": [32, 64]})])
+def test_families_train_with_their_grid_values(spark, family, values):
+    rows = [(family, name, float(v)) for name, options in values.items() for v in options]
+    grid = spark.createDataFrame(rows, "family string, param string, value double")
+    data = _data(spark)
+    tuned = train_or_load(spark, data, family, work_path(spark, "test-models", uuid.uuid4().hex), grid, k=2, width=3)
+    points = [r.params for r in tuned.cv.collect()]
+    assert len({str(sorted(p.items())) for p in points}) == len(points) == 2
+    assert tuned.params in points
+    assert all(tuned.model.getOrDefault(name) in options for name, options in values.items())
+    quality = ev.compare_models(score(tuned.model, data, family)).first()
+    assert quality.accuracy > 0.75 and quality.auc > 0.75
+
+
+def test_vote_pairs_predictions_of_the_same_customer(spark):
+    votes = {"a": (1, [1, 1, 0]), "b": (0, [1, 0, 0]), "c": (1, [0, 0, 1]), "d": (0, [1, 1, 1])}
+    rows = [(who, f"m{k}", float(v), late) for who, (late, given) in votes.items() for k, v in enumerate(given)]
+    scored = spark.createDataFrame(rows, "who string, model_name string, prediction double, target int")
+    matrix = ev.prediction_matrix(scored, "who", ["m0", "m1", "m2"])
+    voted = ev.majority_vote(matrix, "who", 3)
+    assert {r.who: r.final_prediction for r in voted.collect()} == {"a": 1.0, "b": 0.0, "c": 0.0, "d": 1.0}
+    quality = ev.evaluate_votes(voted).first()
+    assert (quality.accuracy, quality.precision, quality.recall, quality.f1) == (0.5, 0.5, 0.5, 0.5)
