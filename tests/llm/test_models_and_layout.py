@@ -86,6 +86,20 @@ def test_license_notices_without_the_word(spark):
     assert {r.family for r in found if r.doc_id >= 10} == {"unknown"}
 
 
+def test_license_families_and_reruns(spark):
+    named = {
+        "Creative Commons Attribution-ShareAlike 4.0": "CC-BY-SA", "CC BY-NC-SA 4.0": "CC-BY-NC-SA", "Licensed under CC BY-ND 4.0": "CC-BY-ND", "Licensed under CC BY 4.0": "CC-BY",
+        "SPDX-License-Identifier: MIT": "MIT", "License: MIT": "MIT", "License: GPL-2.0-or-later": "GPL", "License: ISC": "ISC", "Released under the Eclipse Public License 2.0": "EPL",
+        "of this software and associated documentation files (the \"Software\"), to deal": "MIT", "Licensed under the Zork Public License": "unknown",
+        "She studied at MIT and lost her driving license": "unknown",
+    }
+    plain = [f"{corpus.words(k, 5)} needs a driving license {corpus.words(k + 100, 5)}" for k in range(60)]
+    docs = spark.createDataFrame([*enumerate([*named, *plain])], "doc_id long, text string")
+    found = find_licenses(docs).collect()
+    assert {r.paragraph: r.family for r in found if r.paragraph in named} == named
+    assert sorted(found) == sorted(find_licenses(docs.repartition(5)).collect())
+
+
 def test_main_text_of_pages():
     page = "<title>t</title><nav><a>menu</a></nav><article><h1>Head &amp; line</h1><p>One<b>two</b><br>three<p>four</article><footer>f"
     assert main_texts([page, "", "<p>no article"]) == ["Head & line\n\nOnetwo three\n\nfour", "", "no article"]
