@@ -1,9 +1,11 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 A source that is to give ``f`` times its words gives every document ``floor(f)`` times, and draws
-the rest without replacement. In the draw each document has inclusion odds, which grow with the
-square root of its length, and random odds; documents are taken in the order of random odds
-divided by inclusion odds, until the source's target is reached.
+the rest without replacement. The draw plans an inclusion probability p for each document whose odds
+p / (1 - p) are ``level * sqrt(size)``; the source's level makes the planned words meet what is left
+of its target. Documents are taken in the order of random odds divided by these inclusion odds, until
+the target is reached. The level is the same for all documents of a source, so it changes nothing in
+their order and needn't be computed.
 
 The order is cut into ranges, and only sums per range are run up. So the place where a source's
 draw ends is found without sorting the source in one task.
@@ -51,7 +53,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_co
 
 
 def _draw_order(id_column: str, seed: int) -> Column:
-    """Random odds by inclusion odds, mapped from 0 to 1; empty texts come last."""
+    """Random odds by inclusion odds up to the source's level, mapped from 0 to 1; empty texts come last."""
     random = (F.shiftrightunsigned(F.xxhash64(F.col(id_column), F.lit(seed)), 11) + 0.5) / float(1 << 53)
     odds = random / (1 - random) / F.sqrt(F.col("size"))
     return F.when(F.col("size") > 0, odds / (odds + F.lit(0.05))).otherwise(1.0)

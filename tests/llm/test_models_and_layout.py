@@ -180,3 +180,22 @@ def test_shards_are_even_and_move_little(spark, docs):
     added = add_shards(docs, 3)
     assert set(added.columns) == set(docs.columns) and {(r.doc_id, int(r.shard)) for r in added.collect()} == {(r.doc_id, r.shard) for r in listing}
     assert add_shards(docs.limit(0)).count() == 0
+
+
+def test_documents_are_drawn_with_their_planned_probabilities(spark):
+    sizes = [100, 400, 1600]
+    rows = [(k, "ab"[k % 2], sizes[k // 2 % 3]) for k in range(12000)]
+    mixed = mix_sources(spark.createDataFrame(rows, "id long, source string, size long"), weights=(3, 1)).collect()
+    for source in "ab":
+        mine = [r for r in mixed if r.source == source]
+        target, total = mine[0].target, mine[0].source_size
+        whole = int(target // total)
+        low, high = 0.0, 100.0
+        for _ in range(60):  # the level at which the planned words meet the target
+            level = (low + high) / 2
+            planned = sum(r.size * (level * r.size**0.5 / (1 + level * r.size**0.5)) for r in mine)
+            low, high = (level, high) if planned < target - whole * total else (low, level)
+        for size in sizes:
+            drawn = [r.copies - whole for r in mine if r.size == size]
+            odds = level * size**0.5
+            assert abs(sum(drawn) / len(drawn) - odds / (1 + odds)) < 0.04
