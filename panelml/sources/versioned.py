@@ -8,12 +8,13 @@ never a mix. Old versions stay in place for readers still using them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from panelml.session import list_children, path_exists
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the complete versions, the oldest first."""
     out = []
     for name in list_children(spark, root):
         if name.startswith("v-") and name[2:].isdigit():
@@ -23,7 +24,7 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
-    v = _versions(spark, root)
+    v = committed_versions(spark, root)
     return v[-1] if v else None
 
 
@@ -38,6 +39,14 @@ def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/v-{version}")
 
 
+def read_versions(spark: SparkSession, root: str, versions: list[int] | None = None) -> DataFrame:
+    """The rows of several complete versions (by default all), each with its number in ``version``."""
+    chosen = committed_versions(spark, root) if versions is None else versions
+    rows = spark.read.parquet(*[f"{root.rstrip('/')}/v-{v}" for v in chosen])
+    number = F.regexp_extract("_metadata.file_path", r"/v-(\d+)/[^/]*$", 1).cast("int")
+    return rows.select("*", number.alias("version"))
+
+
 def write_version(spark: SparkSession, df: DataFrame, root: str) -> int:
     """Write ``df`` as the next version and return its number."""
     names = list_children(spark, root)
