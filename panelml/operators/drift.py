@@ -1,7 +1,7 @@
 """How far new statements differ from old ones, column by column.
 
-Values are counted before anything is sorted, and running totals over ranges of values give the exact
-decile edges, so no column passes through one task.
+Rows are counted by ranges of values whose bounds lie closely around the deciles. Only the values of the
+ranges that hold a decile are then counted one by one, so the edges are exact and few values are shuffled.
 """
 
 from __future__ import annotations
@@ -9,33 +9,59 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from panelml.functions.columns import category_text, is_floating
-from panelml.operators.ranking import running_totals
 from panelml.spec import PanelSpec
 
 TENTHS = 10
 LEAST_SHARE = 0.0001
+# Share of the values between a decile and the bounds around it.
+NEAR = 0.002
 
 
-def _value_counts(rows: DataFrame, names: tuple[str, ...], values: list[Column]) -> DataFrame:
-    """(column_name, value, old, new): how many old and new rows hold each value."""
-    cells = rows.select("_new", F.inline(F.arrays_zip(F.array(*[F.lit(n) for n in names]).alias("column_name"),
-                                                       F.array(*values).alias("value"))))
-    return cells.groupBy("column_name", "value").agg(F.count_if(~F.col("_new")).alias("old"), F.count_if("_new").alias("new"))
+def _cells(rows: DataFrame, names: tuple[str, ...], values: list[Column]) -> DataFrame:
+    """(_new, column_name, value): one row per row and column."""
+    return rows.select("_new", F.inline(F.arrays_zip(F.array(*[F.lit(n) for n in names]).alias("column_name"),
+                                                      F.array(*values).alias("value"))))
 
 
-def _decile_bins(counts: DataFrame) -> DataFrame:
-    """Adds up counts by bin. Edge k is the least value at or below which k tenths of the old values lie;
-    a value's bin is the number of distinct edges below it."""
-    totals = counts.groupBy("column_name").agg(F.sum("old").alias("_all"))
-    summed = running_totals(counts, ["column_name"], "value", ["old"])
-    upto, before = TENTHS * F.col("cum_old"), TENTHS * (F.col("cum_old") - F.col("old"))
-    crossed = F.exists(F.array(*[F.lit(k) for k in range(1, TENTHS)]),
-                       lambda k: (k * F.col("_all") > before) & (k * F.col("_all") <= upto))
-    edges = (summed.join(totals, "column_name").where(crossed)
-             .groupBy("column_name").agg(F.collect_set("value").alias("_edges")))
-    number = F.coalesce(F.size(F.filter("_edges", lambda e: e < F.col("value"))), F.lit(0))
-    return (counts.join(edges, "column_name", "left").withColumn("_bin", F.when(F.col("_edges").isNull(), 0).otherwise(number))
-            .groupBy("column_name", "_bin").agg(F.sum("old").alias("old"), F.sum("new").alias("new")))
+def _counts(cells: DataFrame, *keys: str) -> DataFrame:
+    """How many old and new rows there are per ``keys``."""
+    return cells.groupBy(*keys).agg(F.count_if(~F.col("_new")).alias("old"), F.count_if("_new").alias("new"))
+
+
+def _placed(cells: DataFrame, bounds: DataFrame, place: str) -> DataFrame:
+    """Adds to each cell the number of its column's ``_bounds`` below its value; 0 for columns without any."""
+    below = F.size(F.filter("_bounds", lambda b: b < F.col("value")))
+    return (cells.join(F.broadcast(bounds), "column_name", "left")
+            .withColumn(place, F.when(F.col("_bounds").isNull(), 0).otherwise(below)).drop("_bounds"))
+
+
+def _with_decile(counts: DataFrame, order: str, within: list[str], start: Column) -> DataFrame:
+    """The rows in which the running number of old values, from ``start`` on, reaches a tenth of all."""
+    upto = F.sum("old").over(Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)) + start
+    reached = F.exists(F.array(*[F.lit(k) for k in range(1, TENTHS)]),
+                       lambda k: (k * F.col("_all") > TENTHS * F.col("_before")) & (k * F.col("_all") <= TENTHS * F.col("_upto")))
+    return counts.withColumn("_upto", upto).withColumn("_before", F.col("_upto") - F.col("old")).where(reached)
+
+
+def _decile_bins(cells: DataFrame, near: DataFrame) -> DataFrame:
+    """Counts by bin. Edge k is the least value at or below which k tenths of the old values lie; a value's
+    bin is the number of distinct edges below it. ``near`` has bounds of ranges for each column; any will do,
+    and the closer they are to the edges, the fewer values are counted one by one."""
+    ranged = _placed(cells, near, "_range").where(~F.col("_new"))
+    ranges = _counts(ranged, "column_name", "_range").withColumn("_all", F.sum("old").over(Window.partitionBy("column_name")))
+    held = _with_decile(ranges, "_range", ["column_name"], F.lit(0)).select("column_name", "_range", "_all", F.col("_before").alias("_start"))
+    values = _counts(ranged.join(F.broadcast(held), ["column_name", "_range"]), "column_name", "_range", "_all", "_start", "value")
+    edges = (_with_decile(values, "value", ["column_name", "_range"], F.col("_start"))
+             .groupBy("column_name").agg(F.collect_set("value").alias("_bounds")))
+    return _counts(_placed(cells, edges, "_bin"), "column_name", "_bin")
+
+
+def _near_deciles(old: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """(column_name, _bounds): values just below and just above each decile of ``old``."""
+    shares = [k / TENTHS + side * NEAR for k in range(1, TENTHS) for side in (-1, 1)]
+    found = old.approxQuantile(list(columns), shares, NEAR / 2)
+    return old.sparkSession.createDataFrame([(c, sorted(set(b))) for c, b in zip(columns, found, strict=True) if b],
+                                            "column_name string, _bounds array<double>")
 
 
 def column_drift(old: DataFrame, new: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -50,11 +76,12 @@ def column_drift(old: DataFrame, new: DataFrame, spec: PanelSpec) -> DataFrame:
     types = {f.name: f.dataType for f in old.schema.fields}
     # nullif takes NaN for equal to itself.
     known = lambda c: F.nullif(F.col(c), F.lit(float("nan"))) if is_floating(types[c]) else F.col(c)
-    numbers = _value_counts(rows, spec.continuous, [known(c).cast("double") for c in spec.continuous])
-    codes = _value_counts(rows, spec.categorical, [category_text(known(c), types[c]) for c in spec.categorical])
+    numbers = _cells(rows, spec.continuous, [known(c).cast("double") for c in spec.continuous])
+    codes = _cells(rows, spec.categorical, [category_text(known(c), types[c]) for c in spec.categorical])
     missing = F.col("value").isNull()
-    bins = _decile_bins(numbers.where(~missing)).select("column_name", "old", "new", F.lit(False).alias("missing"))
-    for counts in (numbers.where(missing), codes):
+    bins = _decile_bins(numbers.where(~missing), _near_deciles(old, spec.continuous)).select(
+        "column_name", "old", "new", F.lit(False).alias("missing"))
+    for counts in (_counts(numbers.where(missing), "column_name", "value"), _counts(codes, "column_name", "value")):
         bins = bins.unionByName(counts.select("column_name", "old", "new", missing.alias("missing")))
     sides = {s: F.sum(s).over(Window.partitionBy("column_name")) for s in ("old", "new")}
     shares = bins.select("*", *[n.alias(f"{s}_rows") for s, n in sides.items()]).withColumns(

@@ -61,7 +61,9 @@ def score_history(spark: SparkSession, data_dir: str, family: str = "LogisticReg
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far newly delivered statements differ from the stored ones, for every feature column."""
     spec = T.load_spec(spark, data_dir)
-    old = dedupe_statements(T.read_table(spark, data_dir, T.STATEMENTS).select(*spec.statement_columns))
+    stored = new_run_path(spark, "old-statements")  # read several times
+    T.write_parquet(dedupe_statements(T.read_table(spark, data_dir, T.STATEMENTS).select(*spec.statement_columns)), stored)
+    old = spark.read.parquet(stored)
     valid, _ = D.ingest(T.read_table(spark, data_dir, T.FILES), old.schema, spec, new_run_path(spark, "staged-lines"))
     latest = merge_statements(old.where("false"), valid, spec)
     staged = new_run_path(spark, "new-statements")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelml.models.families import make_estimator
-from panelml.operators.drift import column_drift
+from panelml.operators.drift import _decile_bins, column_drift
 from panelml.operators.explanation import top_contributions
 from panelml.plans import combination as C
 from panelml.plans import monitoring as M
@@ -60,6 +60,17 @@ def test_drift_matches_sorted_columns(spark):
         assert all(r.psi is None and (r.old_missing is None or r.new_missing is None) for r in column_drift(one, other, spec).collect())
 
 
+@pytest.mark.parametrize("bounds", [[], [0.5], [-9.0, 3.0, 3.5, 90.0]])
+def test_deciles_are_exact_whatever_the_ranges(spark, bounds):
+    values = [float(v * v % 101) for v in range(300)]
+    cells = spark.createDataFrame([(False, "x", v) for v in values] + [(True, "x", 50.0)], "_new boolean, column_name string, value double")
+    near = spark.createDataFrame([("x", bounds)], "column_name string, _bounds array<double>")
+    found = {r["_bin"]: (r.old, r.new) for r in _decile_bins(cells, near).collect()}
+    edges = sorted({sorted(values)[k * 30 - 1] for k in range(1, 10)})
+    old = Counter(bisect_left(edges, v) for v in values)
+    assert found == {b: (n, int(b == bisect_left(edges, 50.0))) for b, n in old.items()}
+
+
 def test_contributions_in_order(spark):
     rows = spark.createDataFrame([("a", [3.0, 1.0, 1.0, 0.0]), ("b", [0.0, 0.0, 0.0, 9.0])], "who string, features array<double>")
     found = top_contributions(rows, "who", ["p", "q", "r", "s"], [1.0, 2.0, 2.0, -1.0], [1.0, 0.0, 0.0, 1.0], count=3).collect()
