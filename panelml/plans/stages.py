@@ -151,7 +151,7 @@ def train_models(spark: SparkSession, roles: str, grid: str, out: ArtefactPaths,
 
     def tune(family: str) -> Callable[[str], None]:
         def write(path: str) -> None:
-            best = cross_validate(train, family, params, k, seed, fx.feature_width(spec), spec.entity, spec.label)[0].bestModel
+            best = cross_validate(train, family, params, k, seed, fx.feature_width(spec), spec.entity, spec.label)[0]
             PipelineModel(stages=[best]).write().overwrite().save(path)
         return write
 

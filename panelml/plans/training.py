@@ -238,8 +238,8 @@ def cross_validate_grid(spark: SparkSession, data_dir: str, family: str = "Logis
                           entity=ft.spec.entity, label=ft.spec.label)
     if tuned.cv is not None:
         return tuned.cv
-    fitted, points, _ = cross_validate(ft.train, family, grid, k, seed, ft.width, ft.spec.entity, ft.spec.label)
-    return cv_table(spark, points, list(fitted.avgMetrics))
+    _, quality, points = cross_validate(ft.train, family, grid, k, seed, ft.width, ft.spec.entity, ft.spec.label)
+    return cv_table(spark, points, quality)
 
 
 def _voting_models(spark: SparkSession, data_dir: str, k: int = 2, seed: int = DEFAULT_SEED):

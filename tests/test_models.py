@@ -4,12 +4,13 @@ import uuid
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from panelml.models import store
 from panelml.models.families import score
-from panelml.models.tuning import train_or_load
+from panelml.models.tuning import cross_validate, train_or_load
 from panelml.operators import evaluation as ev
 from panelml.session import work_path
 
@@ -43,6 +44,17 @@ def test_tune_save_reuse_and_reload(spark):
     assert quality.auc > 0.9 and 0 <= quality.f1 <= 1
 
 
+def test_converged_models_are_not_fitted_again(spark, monkeypatch):
+    """Two folds, one search over limits that are never reached, and one last fit on all rows."""
+    fits, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, *a: fits.append(a) or fit(self, *a))
+    grid = spark.createDataFrame([("LogisticRegression", "maxIter", v) for v in (1.0, 500.0, 200.0)],
+                                 "family string, param string, value double")
+    _, quality, points = cross_validate(_data(spark), "LogisticRegression", grid, k=2, width=3)
+    assert len(fits) == 2 * 2 + 1
+    assert len(points) == 3 and quality[1] == quality[2]
+
+
 def test_scores_follow_the_threshold(spark):
     data = _data(spark)
     grid = spark.createDataFrame([("LinearSVC", "maxIter", 20.0)], "family string, param string, value double")
