@@ -2,9 +2,11 @@
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from panelml.plans import delivery, scores, training
 from panelml.session import new_run_path
+from panelml.sources.tables import write_csv
 from panelml.sources.versioned import current_version, write_version, read_current
 
 
@@ -30,3 +32,10 @@ def test_readers_see_the_last_complete_version(spark):
     write_version(spark, spark.range(3), root)
     write_version(spark, spark.range(5), root)
     assert current_version(spark, root) == 2 and read_current(spark, root).count() == 5
+
+
+def test_rows_of_a_single_csv_are_read_by_many_tasks(spark):
+    path = new_run_path(spark, "test-csv")
+    write_csv(spark.range(0, 40, 1, 4).select(F.spark_partition_id().alias("task")), path)
+    written = spark.read.option("header", True).csv(path)
+    assert written.distinct().count() == 4 and len(written.inputFiles()) == 1
