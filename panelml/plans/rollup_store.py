@@ -1,10 +1,10 @@
 """Customer rollups that are kept up to date, delivery after delivery.
 
 A store is a folder with two tables that only grow: ``delivered`` holds the delivered statements,
-``rollups`` a version for each delivery with the rollups that it changed (and, first, those of all
-customers). An entity's newest row counts. A delivery summarises only the entities whose statements
-it adds, replaces or moves to another entity; their history comes from the base table and from
-``delivered``.
+``rollups`` a version for each update with the rollups that it changed (and, first, those of all
+customers). An entity's newest row counts. An update takes one delivery, or all that are waiting at
+once, and summarises only the entities whose statements they add, replace or move to another entity;
+their history comes from the base table and from ``delivered``.
 
 Both tables take rows more than once without harm: a statement's newest version wins, whenever it
 was applied. So deliveries may come in any order, and one that was stopped halfway is applied again.
@@ -33,23 +33,28 @@ class RollupStore:
         self.base = base.select(*spec.statement_columns)
         self.delivered, self.rollups = f"{root}/delivered", f"{root}/rollups"
         if current_version(self.spark, self.rollups) is None:
-            self._write(entity_rollup(self.base, spec), None, None)
+            self._write(entity_rollup(self.base, spec), None)
 
-    def _write(self, rollups: DataFrame, file_name: str | None, received_at) -> None:
+    def _write(self, rollups: DataFrame, update: int | None) -> None:
         write_version(self.spark, rollups.select(
-            self.spec.entity, "stats", "last_codes", F.lit(file_name).cast("string").alias("file_name"),
-            F.lit(received_at).cast("timestamp").alias("received_at")), self.rollups)
+            self.spec.entity, "stats", "last_codes", F.lit(update).cast("int").alias("update")), self.rollups)
 
     def applied(self) -> DataFrame:
         """The deliveries (file_name, received_at) that changed a rollup."""
-        return read_versions(self.spark, self.rollups).where("file_name is not null").select(*D.DELIVERY).distinct()
+        if current_version(self.spark, self.delivered) is None:
+            return self.spark.createDataFrame([], "file_name string, received_at timestamp")
+        # An update that was stopped halfway has delivered rows without rollups.
+        done = read_versions(self.spark, self.rollups).select(F.col("update").alias("version")).distinct()
+        return read_versions(self.spark, self.delivered).join(done, "version", "left_semi").select(*D.DELIVERY).distinct()
 
     def apply(self, rows: DataFrame, file_name: str, received_at) -> None:
         """Bring the rollups up to date with one delivery's valid ``rows`` (statement columns and line_no)."""
+        self.apply_all(rows.withColumns({"file_name": F.lit(file_name), "received_at": F.lit(received_at).cast("timestamp")}))
+
+    def apply_all(self, rows: DataFrame) -> None:
+        """Bring the rollups up to date with the valid ``rows`` of any number of deliveries, which name theirs."""
         entity, row_id = self.spec.entity, self.spec.row_id
-        rows = rows.select(F.lit(file_name).alias("file_name"), F.lit(received_at).cast("timestamp").alias("received_at"),
-                           "line_no", *self.spec.statement_columns)
-        version = write_version(self.spark, rows, self.delivered)
+        version = write_version(self.spark, rows.select(*D.DELIVERY, "line_no", *self.spec.statement_columns), self.delivered)
         log = read_versions(self.spark, self.delivered)
         ids = read_versions(self.spark, self.delivered, [version]).select(row_id).distinct()
         # Whoever has or had one of these statements: by the base table, or by any delivery.
@@ -59,7 +64,7 @@ class RollupStore:
         newest = latest_versions(log, self.spec).join(touched, entity, "left_semi")
         history = kept.select(*self.spec.statement_columns).unionByName(newest.select(*self.spec.statement_columns))
         # An entity without statements keeps a row without statistics.
-        self._write(touched.join(entity_rollup(history, self.spec), entity, "left"), file_name, received_at)
+        self._write(touched.join(entity_rollup(history, self.spec), entity, "left"), version)
 
     def current(self) -> DataFrame:
         """The rollup of every entity that has statements: entity, stats, last_codes."""
@@ -69,20 +74,17 @@ class RollupStore:
 
 
 def apply_deliveries(store: RollupStore, files: DataFrame, schema) -> None:
-    """Apply the deliveries of ``files`` (lines) that the store lacks, the earliest first.
+    """Apply the deliveries of ``files`` (lines) that the store lacks, all in one update.
 
-    The list of new deliveries, one short row for each, is all that leaves the executors.
+    A statement's newest version wins within an update as it does between them, so a customer whom
+    several deliveries touch is summarised once.
     """
-    spark = files.sparkSession
     new = D.deliveries(files).where("original").select(*D.DELIVERY).join(store.applied(), D.DELIVERY, "left_anti")
-    waiting = new.orderBy("received_at", "file_name").collect()
-    if not waiting:
+    if new.isEmpty():
         return
-    lines = files.join(spark.createDataFrame(waiting, new.schema), D.DELIVERY, "left_semi")
-    valid, _ = D.split_lines(D.staged_lines(lines, schema, store.spec, new_run_path(spark, "staged-lines")))
-    for d in waiting:
-        mine = (F.col("file_name") == d.file_name) & (F.col("received_at") == F.lit(d.received_at))
-        store.apply(valid.where(mine), d.file_name, d.received_at)
+    lines = files.join(new, D.DELIVERY, "left_semi")
+    valid, _ = D.split_lines(D.staged_lines(lines, schema, store.spec, new_run_path(files.sparkSession, "staged-lines")))
+    store.apply_all(valid)
 
 
 def incremental_rollup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -93,7 +95,7 @@ def incremental_rollup(spark: SparkSession, data_dir: str, root: str | None = No
     """
     spec = T.load_spec(spark, data_dir)
     base = T.read_table(spark, data_dir, T.STATEMENTS).select(*spec.statement_columns)
-    root = root or work_path(spark, "rollup-stores", TR.cache_key(TR.source_id(spark, data_dir)))
+    root = root or work_path(spark, "rollup-stores", TR.cache_key(TR.source_id(spark, data_dir), "updates"))
     store = RollupStore(base, spec, root)
     apply_deliveries(store, T.read_table(spark, data_dir, T.FILES), base.schema)
     labels = usable_labels(T.read_table(spark, data_dir, T.LABELS), spec)

@@ -7,7 +7,8 @@ import pytest
 
 from panelml.operators.rollup import entity_rollup
 from panelml.plans.delivery import merge_statements
-from panelml.plans.rollup_store import RollupStore
+from panelml.plans.rollup_store import RollupStore, apply_deliveries
+from panelml.sources.versioned import committed_versions
 from panelml.spec import spec_from_roles
 
 DAY = dt.date(2025, 9, 30)
@@ -44,3 +45,25 @@ def test_equals_a_new_rollup(spark, tmp_path, order):
         assert got[who][0] == pytest.approx(stats, rel=1e-9, abs=1e-9) and got[who][1] == codes
     changed = spark.read.parquet(f"{tmp_path}/rollups/v-2").select("who").distinct().count()
     assert changed < 6
+
+
+def test_waiting_deliveries_share_one_update(spark, tmp_path):
+    """Three deliveries wait, the third with the same lines as the second; nothing is left to do afterwards."""
+    spec = spec_from_roles(spark.createDataFrame(panel.ROLES, "table_name string, column_name string, ordinal int, role string"))
+    base = spark.createDataFrame(panel.statement_rows(12), panel.STATEMENTS)
+    names = base.columns
+    text = lambda row: ",".join("" if v is None else str(v) for v in row)
+    rows = [(name, n + 1, at + dt.timedelta(days=late), line) for (name, at), data in DELIVERIES.items()
+            for late in ([0, 1] if name == "f2" else [0])
+            for n, line in enumerate([",".join(names), *[text(r[1:]) for r in data], f"TRAILER,{len(data)}"])]
+    files = spark.createDataFrame(rows, "file_name string, line_no long, received_at timestamp, line string")
+    store = RollupStore(base, spec, str(tmp_path))
+    for _ in range(2):
+        apply_deliveries(store, files, base.schema)
+        assert committed_versions(spark, store.rollups) == [1, 2]
+    assert {tuple(r) for r in store.applied().collect()} == set(DELIVERIES)
+
+    one_by_one = RollupStore(base, spec, f"{tmp_path}/other")
+    for (name, at), data in DELIVERIES.items():
+        one_by_one.apply(spark.createDataFrame(data, "line_no long, " + panel.STATEMENTS), name, at)
+    assert _by_entity(store.current()) == _by_entity(one_by_one.current())
