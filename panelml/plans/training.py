@@ -242,9 +242,9 @@ def cross_validate_grid(spark: SparkSession, data_dir: str, family: str = "Logis
     return cv_table(spark, points, quality)
 
 
-def _voting_models(spark: SparkSession, data_dir: str, k: int = 2, seed: int = DEFAULT_SEED):
+def _tuned_models(spark: SparkSession, data_dir: str, families, k: int = 2, seed: int = DEFAULT_SEED):
     ft = feature_tables(spark, data_dir, seed)
-    mdir, _ = tune_families(spark, ft, data_dir, VOTING_FAMILIES, k, seed)
+    mdir, _ = tune_families(spark, ft, data_dir, families, k, seed)
     return ft, mdir
 
 
@@ -296,10 +296,11 @@ def run_ensemble(spark: SparkSession, data_dir: str, k: int = 2, seed: int = DEF
 
 def tree_feature_importance(spark: SparkSession, data_dir: str, k: int = 2, seed: int = DEFAULT_SEED) -> DataFrame:
     """Non-zero feature importances of the saved tree ensembles, by slot and feature name."""
-    ft, mdir = _voting_models(spark, data_dir, k, seed)
+    families = ("GBTClassifier", "RandomForestClassifier")
+    ft, mdir = _tuned_models(spark, data_dir, families, k, seed)
     names = {s: n for s, n, _ in fx.slot_names(ft.spec)}
     rows = []
-    for f in ("GBTClassifier", "RandomForestClassifier"):
+    for f in families:
         imp = store.load_model(mdir, f).featureImportances
         for slot, v in zip(imp.indices.tolist(), imp.values.tolist()):
             if v != 0:
@@ -309,7 +310,7 @@ def tree_feature_importance(spark: SparkSession, data_dir: str, k: int = 2, seed
 
 def save_and_reload_models(spark: SparkSession, data_dir: str, k: int = 2, seed: int = DEFAULT_SEED) -> DataFrame:
     """Save each tuned voter to a fresh directory, reload it and compare its scores row by row."""
-    ft, mdir = _voting_models(spark, data_dir, k, seed)
+    ft, mdir = _tuned_models(spark, data_dir, VOTING_FAMILIES, k, seed)
     out_dir = new_run_path(spark, "saved-models")
     test, entity = ft.test, ft.spec.entity
     results = None

@@ -3,15 +3,17 @@
 import uuid
 
 import numpy as np
+import panel as made
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from panelml.models import store
-from panelml.models.families import score
+from panelml.models.families import ALL_FAMILIES, score
 from panelml.models.tuning import cross_validate, train_or_load
 from panelml.operators import evaluation as ev
+from panelml.plans import training
 from panelml.session import work_path
 
 
@@ -91,3 +93,14 @@ def test_vote_pairs_predictions_of_the_same_customer(spark):
     assert {r.who: r.final_prediction for r in voted.collect()} == {"a": 1.0, "b": 0.0, "c": 0.0, "d": 1.0}
     quality = ev.evaluate_votes(voted).first()
     assert (quality.accuracy, quality.precision, quality.recall, quality.f1) == (0.5, 0.5, 0.5, 0.5)
+
+
+def test_importances_need_only_the_tree_models(spark, tmp_path):
+    grid = [("GBTClassifier", "maxIter", 2.0), ("GBTClassifier", "maxDepth", 2.0), ("RandomForestClassifier", "numTrees", 3.0)]
+    folder = made.write_panel(spark, str(tmp_path), grid=grid)
+    rows = training.tree_feature_importance(spark, folder).collect()
+    trees = {"GBTClassifier", "RandomForestClassifier"}
+    assert {r.model for r in rows} == trees
+    assert all(abs(sum(r.importance for r in rows if r.model == m) - 1) < 1e-9 for m in trees)
+    saved = training.model_dir_for(spark, folder, 2)
+    assert {f for f in ALL_FAMILIES if store.model_exists(spark, saved, f)} == trees
