@@ -17,10 +17,11 @@ def monthly_snapshots(statements: DataFrame, spec: PanelSpec) -> DataFrame:
 
     Returns entity, month (its first day), statements (so far), stats, last_codes. A statement
     counts towards its own month and all later ones, so the rows to aggregate grow with the
-    number of months in the panel; partial aggregation keeps what is shuffled to one row per
-    entity, month and task.
+    number of months in the panel. Partial aggregation shuffles one row per entity, month and
+    task; ranges of (entity, row id) keep an entity in one task, or in several if it is large.
     """
-    s = fill_statements(dedupe_statements(statements.select(*spec.statement_columns)), spec)
+    ranged = statements.select(*spec.statement_columns).repartitionByRange(spec.entity, spec.row_id)
+    s = fill_statements(dedupe_statements(ranged), spec)
     own = F.trunc(spec.order, "month")
     last = statements.select(F.max(own)).first()[0]  # one date
     months = F.sequence(own, F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))

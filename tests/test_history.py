@@ -59,3 +59,18 @@ def test_weekly_counts_hold_the_newest_week_and_restart(spark, sf001, tmp_path):
     newest = spark.read.parquet(f"{sf001}/card_statements.parquet").agg(F.max("S_2")).first()[0]
     assert max(r.week_end for r in first).date() > newest
     assert sorted(jobs.stream_watermarked_statement_counts(spark, sf001, work_dir=work).collect()) == sorted(first)
+
+
+def test_snapshots_keep_an_entity_together(spark, monkeypatch):
+    """Before statements are repeated for later months, those of an entity meet in one task, or in two at a boundary."""
+    rows = [(f"e{i % 40}", i, date(2025, 1 + i // 40, 5), 1.0, 2.0, "p") for i in range(240)]
+    statements = spark.createDataFrame(rows, "k string, id long, t date, x double, y double, c string").repartition(8)
+    seen, rollup_by = [], history.rollup_by
+    monkeypatch.setattr(history, "rollup_by", lambda known, *a: seen.append(known) or rollup_by(known, *a))
+    small = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(small, "false")
+    try:
+        assert history.monthly_snapshots(statements, SPEC).count() == 240
+        assert seen[0].select("k", F.spark_partition_id()).distinct().count() < 40 + 8
+    finally:
+        spark.conf.unset(small)
