@@ -1,5 +1,6 @@
 """Model tuning, the crash-safe store and scoring on a small learnable table built here."""
 
+import threading
 import uuid
 
 import numpy as np
@@ -104,3 +105,20 @@ def test_importances_need_only_the_tree_models(spark, tmp_path):
     assert all(abs(sum(r.importance for r in rows if r.model == m) - 1) < 1e-9 for m in trees)
     saved = training.model_dir_for(spark, folder, 2)
     assert {f for f in ALL_FAMILIES if store.model_exists(spark, saved, f)} == trees
+
+
+def meeting(count):
+    """A stand-in for tuning that fails unless ``count`` families are tuned at the same time."""
+    barrier = threading.Barrier(count)
+
+    def tune(*args, **named):
+        barrier.wait(timeout=30)
+        raise InterruptedError("families met")
+    return tune
+
+
+def test_families_are_tuned_side_by_side(spark, tmp_path, monkeypatch):
+    folder = made.write_panel(spark, str(tmp_path), customers=30)
+    monkeypatch.setattr(training, "train_or_load", meeting(2))
+    with pytest.raises(InterruptedError):
+        training.tune_families(spark, training.feature_tables(spark, folder), folder, ALL_FAMILIES[:2], 2)
