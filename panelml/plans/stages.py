@@ -20,7 +20,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from panelml.models.families import DEFAULT_SEED, VOTING_FAMILIES, chosen_params, grid_rows, score
-from panelml.models.tuning import Tuned, cross_validate
+from panelml.models.tuning import Tuned, cross_validate, tune_side_by_side
 from panelml.operators import evaluation as ev
 from panelml.operators import features as fx
 from panelml.operators import sampling
@@ -149,13 +149,14 @@ def train_models(spark: SparkSession, roles: str, grid: str, out: ArtefactPaths,
     version = _version(spark, (out.train_features, grid), "models", k, seed)
     train, test = T.read_parquet(spark, out.train_features), T.read_parquet(spark, out.test_features)
 
-    def tune(family: str) -> Callable[[str], None]:
-        def write(path: str) -> None:
-            best = cross_validate(train, family, params, k, seed, fx.feature_width(spec), spec.entity, spec.label)[0]
-            PipelineModel(stages=[best]).write().overwrite().save(path)
-        return write
+    width = fx.feature_width(spec)
 
-    make(spark, version, {path: tune(family) for family, path in out.models.items()})
+    def write(family: str, path: str) -> None:
+        best = cross_validate(train, family, params, k, seed, width, spec.entity, spec.label)[0]
+        PipelineModel(stages=[best]).write().overwrite().save(path)
+
+    tune = lambda family: make(spark, version, {out.models[family]: lambda path: write(family, path)})
+    tune_side_by_side(spark, train, width, tune, out.models)
 
     def report(path: str) -> None:
         tuned = []

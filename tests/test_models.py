@@ -14,8 +14,9 @@ from panelml.models import store
 from panelml.models.families import ALL_FAMILIES, score
 from panelml.models.tuning import cross_validate, train_or_load
 from panelml.operators import evaluation as ev
-from panelml.plans import training
+from panelml.plans import stages, training
 from panelml.session import work_path
+from panelml.sources import tables as T
 
 
 def _data(spark):
@@ -122,3 +123,11 @@ def test_families_are_tuned_side_by_side(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(training, "train_or_load", meeting(2))
     with pytest.raises(InterruptedError):
         training.tune_families(spark, training.feature_tables(spark, folder), folder, ALL_FAMILIES[:2], 2)
+
+
+def test_stages_tune_families_side_by_side(spark, tmp_path, monkeypatch):
+    folder = made.write_panel(spark, str(tmp_path / "in"), customers=30)
+    inputs = stages.InputPaths(*[T.table_path(folder, n) for n in (T.STATEMENTS, T.LABELS, T.ROLES, T.GRID)])
+    monkeypatch.setattr(stages, "cross_validate", meeting(2))
+    with pytest.raises(InterruptedError):
+        stages.run_stages(spark, inputs, stages.ArtefactPaths.below(str(tmp_path / "out"), ALL_FAMILIES[:2]), fraction=0.5)
