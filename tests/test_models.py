@@ -14,7 +14,7 @@ from panelml.models import store
 from panelml.models.families import ALL_FAMILIES, score
 from panelml.models.tuning import cross_validate, train_or_load
 from panelml.operators import evaluation as ev
-from panelml.plans import stages, training
+from panelml.plans import labelled, stages, training
 from panelml.session import work_path
 from panelml.sources import tables as T
 
@@ -131,3 +131,15 @@ def test_stages_tune_families_side_by_side(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stages, "cross_validate", meeting(2))
     with pytest.raises(InterruptedError):
         stages.run_stages(spark, inputs, stages.ArtefactPaths.below(str(tmp_path / "out"), ALL_FAMILIES[:2]), fraction=0.5)
+
+
+def test_file_experiment_tunes_families_side_by_side(spark, tmp_path, monkeypatch):
+    folder = made.write_panel(spark, str(tmp_path), customers=2)
+    # Lines made up for the test.
+    lines = [(d, d, n, line) for d in ("train", "test") for n, line in enumerate(
+        ["who,no,day,x,y,code,mark,late", "ann,1,2025-01-31,1,2,1,a,1", "bob,2,2025-01-31,3,4,2,b,0"], 1)]
+    spark.createDataFrame(lines, "file_name string, dataset string, line_no long, line string").write.parquet(
+        T.table_path(folder, T.LABELLED_FILES))
+    monkeypatch.setattr(training, "train_or_load", meeting(2))
+    with pytest.raises(InterruptedError):
+        labelled.run_experiment_on_files(spark, folder, families=ALL_FAMILIES[:2])
