@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelml.models import store
 from panelml.models.families import ALL_FAMILIES, score
-from panelml.models.tuning import cross_validate, train_or_load
+from panelml.models.tuning import compact, cross_validate, train_or_load
 from panelml.operators import evaluation as ev
 from panelml.plans import labelled, stages, training
 from panelml.session import work_path
@@ -143,3 +143,9 @@ def test_file_experiment_tunes_families_side_by_side(spark, tmp_path, monkeypatc
     monkeypatch.setattr(training, "train_or_load", meeting(2))
     with pytest.raises(InterruptedError):
         labelled.run_experiment_on_files(spark, folder, families=ALL_FAMILIES[:2])
+
+
+def test_perceptron_rows_are_spread_over_the_cores(spark):
+    rows = VectorAssembler(inputCols=["id"], outputCol="features").transform(spark.range(1500))
+    parts = {f: compact(rows, f, 1)[0].rdd.getNumPartitions() for f in ("MultilayerPerceptronClassifier", "LinearSVC")}
+    assert parts == {"MultilayerPerceptronClassifier": min(3, spark.sparkContext.defaultParallelism), "LinearSVC": 1}
